@@ -11,11 +11,11 @@ def _c(x) -> Column:
 
 
 def strip_ws(col) -> Column:
-    """Remove leading and trailing white space, tabs and newlines included.
+    """Remove leading and trailing white space, tabs and no-break spaces included.
 
-    ``trim`` only removes spaces, so a regular expression is used.
+    ``trim`` only removes spaces, so a Unicode-aware regular expression is used.
     """
-    return F.regexp_replace(_c(col), r"^\s+|\s+$", "")
+    return F.regexp_replace(_c(col), r"(?U)^\s+|\s+$", "")
 
 
 def title_case_runs(col) -> Column:

@@ -19,6 +19,11 @@ from pyspark.sql import types as T
 
 from tidemark.session import checkpoint_root, shuffle_partitions
 
+# Largest row count ordered inside a single task.  Below it a plain window (or
+# Spark's exact ``percentile``) is cheaper than the distributed plan; above
+# it the range-partitioned plan is used.  The count is measured per call.
+SINGLE_TASK_LIMIT = 2_000_000
+
 _PID = "_tm_pid"
 _POS = "_tm_pos"
 
@@ -41,14 +46,30 @@ def _partition_offsets(ranged: DataFrame, weights: Sequence[str]) -> DataFrame:
     return F.broadcast(per.select(*cols))
 
 
+def _fits_one_task(df: DataFrame, by: Sequence[str], limit: int | None) -> bool:
+    """True when the largest group (or the whole table) is small enough for one task."""
+    limit = SINGLE_TASK_LIMIT if limit is None else limit
+    if limit <= 0:
+        return False
+    if by:
+        biggest = df.groupBy(*by).count().agg(F.max("count")).first()[0]
+    else:
+        biggest = df.count()
+    return (biggest or 0) <= limit
+
+
 def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "row_number",
-                      by: Sequence[str] = (), n_parts: int | None = None) -> DataFrame:
+                      by: Sequence[str] = (), n_parts: int | None = None,
+                      local_limit: int | None = None) -> DataFrame:
     """Add ``name`` = 1-based position of each row in ``order``.
 
     With ``by``, the number restarts at 1 in each group; ``order`` must then
     start with the ``by`` columns.  ``order`` should make rows unique, or the
     numbering among exact ties is arbitrary.
     """
+    if _fits_one_task(df, by, local_limit):
+        w = Window.partitionBy(*by).orderBy(*order) if by else Window.orderBy(*order)
+        return df.withColumn(name, F.row_number().over(w).cast("long"))
     ranged = _range_sorted(df, order, n_parts)
     ranged = (ranged.withColumn(_PID, F.spark_partition_id())
               .withColumn(_POS, F.monotonically_increasing_id() - F.shiftleft(F.col(_PID).cast("long"), 33)))
@@ -59,15 +80,31 @@ def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "row_n
            .drop(_PID, _POS, "_tm_off_n"))
     if by:
         starts = out.groupBy(*by).agg(F.min(name).alias("_tm_start"))
-        out = (out.join(starts, [out[b].eqNullSafe(starts[b]) for b in by])
-               .select(*[out[c] for c in out.columns], "_tm_start")
-               .withColumn(name, F.col(name) - F.col("_tm_start") + 1).drop("_tm_start"))
+        out = _join_on_groups(out, starts, by).withColumn(name, F.col(name) - F.col("_tm_start") + 1).drop("_tm_start")
     return out
 
 
+def _join_on_groups(left: DataFrame, right: DataFrame, by: Sequence[str], how: str = "inner",
+                    extra: Sequence[tuple[str, str]] = ()) -> DataFrame:
+    """Join on the ``by`` columns treating NULL keys as equal; keeps the left key columns.
+
+    The right side's keys are renamed first, so joining a table with an
+    aggregate of itself is unambiguous.
+    """
+    ren = right
+    for i, b in enumerate(by):
+        ren = ren.withColumnRenamed(b, f"_tm_k{i}")
+    for i, (lc, rc) in enumerate(extra):
+        ren = ren.withColumnRenamed(rc, f"_tm_x{i}")
+    cond = [F.col(b).eqNullSafe(F.col(f"_tm_k{i}")) for i, b in enumerate(by)]
+    cond += [F.col(lc) == F.col(f"_tm_x{i}") for i, (lc, _) in enumerate(extra)]
+    joined = left.join(ren, cond, how) if cond else left.join(ren, how=how)
+    return joined.drop(*[f"_tm_k{i}" for i in range(len(by))], *[f"_tm_x{i}" for i in range(len(extra))])
+
+
 def global_running_sum(df: DataFrame, order: Sequence[Column], weights: Sequence[str],
                        prefix: str = "cum_", by: Sequence[str] = (),
-                       n_parts: int | None = None) -> DataFrame:
+                       n_parts: int | None = None, local_limit: int | None = None) -> DataFrame:
     """Add ``prefix + w`` = inclusive running sum of each weight column in ``order``.
 
     Rows are summed in partition order by a pandas function over Arrow
@@ -75,8 +112,15 @@ def global_running_sum(df: DataFrame, order: Sequence[Column], weights: Sequence
     shifted by the totals of earlier partitions.  With ``by`` the sums restart
     in each group; ``order`` must then start with the ``by`` columns.
     """
-    ranged = _range_sorted(df, order, n_parts)
     weights = list(weights)
+    if _fits_one_task(df, by, local_limit):
+        w = (Window.partitionBy(*by) if by else Window.partitionBy()).orderBy(*order).rowsBetween(
+            Window.unboundedPreceding, Window.currentRow)
+        out = df
+        for wc in weights:
+            out = out.withColumn(prefix + wc, F.sum(F.coalesce(F.col(wc).cast("double"), F.lit(0.0))).over(w))
+        return out
+    ranged = _range_sorted(df, order, n_parts)
     fields = list(ranged.schema.fields)
     out_schema = T.StructType(fields + [T.StructField(_PID, T.IntegerType(), False)]
                               + [T.StructField(f"_tm_loc_{w}", T.DoubleType(), True) for w in weights])
@@ -105,15 +149,15 @@ def global_running_sum(df: DataFrame, order: Sequence[Column], weights: Sequence
         # running sum just before the first row of each group
         starts = out.groupBy(*by).agg(*[F.min(F.col(prefix + w) - F.coalesce(F.col(w).cast("double"), F.lit(0.0)))
                                         .alias(f"_tm_s_{w}") for w in weights])
-        cond = [out[b].eqNullSafe(starts[b]) for b in by]
-        out = out.join(starts, cond).select(*[out[c] for c in out.columns], *[f"_tm_s_{w}" for w in weights])
+        out = _join_on_groups(out, starts, by)
         for w in weights:
             out = out.withColumn(prefix + w, F.col(prefix + w) - F.col(f"_tm_s_{w}")).drop(f"_tm_s_{w}")
     return out
 
 
 def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], by: Sequence[str] = (),
-                    names: Sequence[str] | None = None, n_parts: int | None = None) -> DataFrame:
+                    names: Sequence[str] | None = None, n_parts: int | None = None,
+                    local_limit: int | None = None) -> DataFrame:
     """Exact quantiles with linear interpolation at position p * (n - 1).
 
     This is the definition NumPy, pandas and Spark's ``percentile`` use.  It
@@ -124,7 +168,13 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], by: Seque
     """
     names = list(names or [f"q{int(round(p * 100))}" for p in probs])
     clean = df.select(*by, F.col(value).cast("double").alias("_tm_v")).filter(F.col("_tm_v").isNotNull())
-    ranked = global_row_number(clean, [*[F.col(b) for b in by], F.col("_tm_v")], "_tm_r", by=by, n_parts=n_parts)
+    if _fits_one_task(clean, by, local_limit):
+        # exact, same interpolation; holds one group's values in one task
+        qs = F.percentile("_tm_v", [float(p) for p in probs])
+        agg = clean.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), qs.alias("_tm_q"))
+        return agg.select(*by, "n", *[F.col("_tm_q")[i].alias(nm) for i, nm in enumerate(names)])
+    ranked = global_row_number(clean, [*[F.col(b) for b in by], F.col("_tm_v")], "_tm_r", by=by, n_parts=n_parts,
+                               local_limit=0)
     sizes = ranked.groupBy(*by).agg(F.count(F.lit(1)).alias("n"))
     probe = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(float(p)).alias("p")) for i, p in enumerate(probs)])
     wanted = (sizes.select(*by, "n", F.inline(probe))
@@ -133,15 +183,11 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], by: Seque
               .withColumn("_hi", F.ceil("_pos").cast("long") + 1)
               .withColumn("_frac", F.col("_pos") - F.floor("_pos")))
     need = (wanted.select(*by, F.explode(F.array_distinct(F.array("_lo", "_hi"))).alias("_tm_r")).distinct())
-    picked = ranked.join(need, [*by, "_tm_r"], "left_semi") if not by else ranked.join(
-        need, [ranked[b].eqNullSafe(need[b]) for b in by] + [ranked["_tm_r"] == need["_tm_r"]], "left_semi")
+    picked = _join_on_groups(ranked, need, by, "left_semi", extra=[("_tm_r", "_tm_r")])
     lo = picked.select(*by, F.col("_tm_r").alias("_lo"), F.col("_tm_v").alias("_vlo"))
     hi = picked.select(*by, F.col("_tm_r").alias("_hi"), F.col("_tm_v").alias("_vhi"))
-    w = wanted
-    w = w.join(lo, [w[b].eqNullSafe(lo[b]) for b in by] + [w["_lo"] == lo["_lo"]]).select(
-        *[w[c] for c in w.columns], "_vlo")
-    w = w.join(hi, [w[b].eqNullSafe(hi[b]) for b in by] + [w["_hi"] == hi["_hi"]]).select(
-        *[w[c] for c in w.columns], "_vhi")
+    w = _join_on_groups(wanted, lo, by, extra=[("_lo", "_lo")])
+    w = _join_on_groups(w, hi, by, extra=[("_hi", "_hi")])
     w = w.withColumn("_q", F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * F.col("_frac"))
     agg = [F.first(F.when(F.col("i") == i, F.col("_q")), ignorenulls=True).alias(nm) for i, nm in enumerate(names)]
     return w.groupBy(*by, "n").agg(*agg)
