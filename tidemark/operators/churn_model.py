@@ -7,8 +7,8 @@ running counts come from :mod:`tidemark.operators.ordering`.
 
 from __future__ import annotations
 
-import itertools
-
+import numpy as np
+import pandas as pd
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import Imputer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -262,24 +262,49 @@ def confusion_report(scored: DataFrame, threshold: float = 0.5) -> DataFrame:
 def feature_correlations(features: DataFrame, cols=FEATURES + (LABEL,)) -> DataFrame:
     """Pearson r for every unordered pair of columns over rows where both are present.
 
-    One aggregate computes all pairs; r is NULL for fewer than two rows or a
-    constant column.
+    Each task folds its rows into pairwise moment matrices with NumPy (count,
+    sum x, sum x^2 and sum xy, each over rows where both columns are
+    present); the per-task matrices are summed cell by cell on Spark.  One
+    scan, and the shuffled data is one small matrix per task.  r is NULL for
+    fewer than two rows or a constant column.
     """
     names = sorted(cols)
-    aggs = []
-    pairs = list(itertools.combinations(names, 2))
-    for i, (a, b) in enumerate(pairs):
-        both = F.col(a).isNotNull() & F.col(b).isNotNull()
-        xa = F.when(both, F.col(a).cast("double"))
-        xb = F.when(both, F.col(b).cast("double"))
-        aggs += [F.count_if(both).alias(f"n{i}"), F.covar_samp(xa, xb).alias(f"c{i}"),
-                 F.var_samp(xa).alias(f"va{i}"), F.var_samp(xb).alias(f"vb{i}")]
-    wide = features.agg(*aggs)
-    rows = F.array(*[F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), F.col(f"n{i}").cast("long").alias("n"),
-                              F.when((F.col(f"n{i}") >= 2) & (F.col(f"va{i}") > 0) & (F.col(f"vb{i}") > 0),
-                                     F.col(f"c{i}") / F.sqrt(F.col(f"va{i}") * F.col(f"vb{i}"))).alias("r"))
-                     for i, (a, b) in enumerate(pairs)])
-    return wide.select(F.inline(rows))
+    k = len(names)
+
+    def partial(batches):
+        n = np.zeros((k, k))
+        sa = np.zeros((k, k))
+        saa = np.zeros((k, k))
+        sab = np.zeros((k, k))
+        for pdf in batches:
+            x = pdf[names].to_numpy(dtype="float64", na_value=np.nan)
+            m = ~np.isnan(x)
+            x0 = np.where(m, x, 0.0)
+            mf = m.astype("float64")
+            n += mf.T @ mf
+            sa += x0.T @ mf
+            saa += (x0 * x0).T @ mf
+            sab += x0.T @ x0
+        idx = np.arange(k * k)
+        yield pd.DataFrame({"cell": idx, "n": n.ravel(), "sa": sa.ravel(), "saa": saa.ravel(), "sab": sab.ravel()})
+
+    cells = features.select(*[F.col(c).cast("double") for c in names]).mapInPandas(
+        partial, "cell int, n double, sa double, saa double, sab double")
+    tot = cells.groupBy("cell").agg(*[F.sum(c).alias(c) for c in ("n", "sa", "saa", "sab")])
+    a_side = tot.select((F.col("cell") / k).cast("int").alias("i"), (F.col("cell") % k).alias("j"), "n", "sa", "saa", "sab")
+    b_side = tot.select((F.col("cell") % k).alias("i"), (F.col("cell") / k).cast("int").alias("j"),
+                        F.col("sa").alias("sb"), F.col("saa").alias("sbb"))
+    j = a_side.filter(F.col("i") < F.col("j")).join(b_side, ["i", "j"])
+    nn = F.col("n")
+    cab = F.col("sab") - F.col("sa") * F.col("sb") / nn
+    caa = F.col("saa") - F.col("sa") * F.col("sa") / nn
+    cbb = F.col("sbb") - F.col("sb") * F.col("sb") / nn
+    tiny = 1e-12
+    ok = (nn >= 2) & (caa > tiny * F.greatest(F.lit(1.0), F.col("saa"))) & (cbb > tiny * F.greatest(F.lit(1.0), F.col("sbb")))
+    r = F.when(ok, F.least(F.lit(1.0), F.greatest(F.lit(-1.0), cab / F.sqrt(caa * cbb))))
+    label = F.element_at(F.array(*[F.lit(c) for c in names]), F.col("i") + 1)
+    label_b = F.element_at(F.array(*[F.lit(c) for c in names]), F.col("j") + 1)
+    return j.select(label.alias("col_a"), label_b.alias("col_b"), nn.cast("long").alias("n"), r.alias("r"))
 
 
 def feature_importance(forest, spark, top_n: int = 12) -> DataFrame:
