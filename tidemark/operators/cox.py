@@ -242,9 +242,12 @@ def predict_survival(fit: CoxFit, times=PREDICT_TIMES, key=("user_id", "started_
     # H0 at each requested time: the last event time at or before it (times x event times, both small)
     h = grid.join(base.withColumnRenamed("t", "_u"), F.col("_u") <= F.col("t"), "left").groupBy("t").agg(
         F.coalesce(F.max_by("cumulative_hazard", "_u"), F.lit(0.0)).alias("H0"))
+    # one (t, H0) pair per requested time, attached to every subject as a literal array
+    h0 = [F.struct(F.lit(int(r["t"])).alias("t"), F.lit(float(r["H0"])).alias("H0"))
+          for r in h.orderBy("t").collect()]
     scored = linear_scores(fit).select(*key, "_score")
-    pairs = scored.withColumn("_x", F.lit(1)).join(F.broadcast(h.withColumn("_x", F.lit(1))), "_x")
-    return pairs.select(*key, F.col("t").cast("int"), F.exp(-F.col("H0") * F.exp("_score")).alias("survival"))
+    rows = scored.select(*key, "_score", F.inline(F.array(*h0)))
+    return rows.select(*key, F.col("t").cast("int"), F.exp(-F.col("H0") * F.exp("_score")).alias("survival"))
 
 
 def ph_test(fit: CoxFit) -> DataFrame:

@@ -74,7 +74,7 @@ def arm_counts(assigned: DataFrame) -> DataFrame:
 
 def ab_test_readout(assigned: DataFrame, experiments: DataFrame) -> DataFrame:
     """SRM check, MDE, pooled two-proportion z-test and business impact per experiment."""
-    k = arm_counts(assigned).join(F.broadcast(experiments), "experiment_id")
+    k = arm_counts(assigned).join(experiments, "experiment_id")
     nc, nt = F.col("nc").cast("double"), F.col("nt").cast("double")
     pc, pt = F.col("xc") / nc, F.col("xt") / nt
     k = k.withColumns({"control_rate": pc, "treatment_rate": pt})
@@ -106,10 +106,13 @@ def ab_test_readout(assigned: DataFrame, experiments: DataFrame) -> DataFrame:
 
 def ab_daily_rate(assigned: DataFrame, experiments: DataFrame) -> DataFrame:
     """Activation rate per arm and day since the experiment start (not cumulative)."""
-    j = assigned.join(F.broadcast(experiments.select("experiment_id", "started_at")), "experiment_id")
-    day = F.datediff(F.to_date("assigned_at"), F.to_date("started_at")).cast("int")
-    return j.groupBy("experiment_id", "arm", day.alias("day")).agg(
-        F.count(F.lit(1)).cast("long").alias("users"), F.avg("activated_7d").alias("activation_rate"))
+    # reduce to one row per (experiment, arm, date) before meeting the experiment table
+    daily = assigned.groupBy("experiment_id", "arm", F.to_date("assigned_at").alias("_d")).agg(
+        F.count(F.lit(1)).alias("users"), F.sum("activated_7d").alias("_x"), F.count("activated_7d").alias("_n"))
+    j = daily.join(experiments.select("experiment_id", "started_at"), "experiment_id")
+    day = F.datediff(F.col("_d"), F.to_date("started_at")).cast("int")
+    return j.select("experiment_id", "arm", day.alias("day"), F.col("users").cast("long"),
+                    F.try_divide(F.col("_x").cast("double"), F.col("_n")).alias("activation_rate"))
 
 
 def ab_guardrails(assigned: DataFrame, metrics=GUARDRAIL_METRICS) -> DataFrame:
