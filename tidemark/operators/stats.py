@@ -158,12 +158,12 @@ def box_stats(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
     j = clean.join(q.select(*by, "q1", "q3", "iqr"), list(by))
     lo_f = F.col("q1") - 1.5 * F.col("iqr")
     hi_f = F.col("q3") + 1.5 * F.col("iqr")
+    # a value below the low whisker is exactly a value below the low fence (and likewise
+    # above), so whiskers and outliers come from one pass
     w = j.groupBy(*by).agg(
         F.min(F.when(F.col("_v") >= lo_f, F.col("_v"))).alias("whisker_low"),
-        F.max(F.when(F.col("_v") <= hi_f, F.col("_v"))).alias("whisker_high"))
-    j2 = j.join(w, list(by))
-    outl = j2.groupBy(*by).agg(F.count(F.when((F.col("_v") < F.col("whisker_low")) | (F.col("_v") > F.col("whisker_high")), 1))
-                               .alias("outliers"))
-    return (q.join(w, list(by)).join(outl, list(by))
+        F.max(F.when(F.col("_v") <= hi_f, F.col("_v"))).alias("whisker_high"),
+        F.count(F.when((F.col("_v") < lo_f) | (F.col("_v") > hi_f), 1)).alias("outliers"))
+    return (q.join(w, list(by))
             .select(*by, F.col("n").cast("long"), "q1", "median", "q3", "iqr", "whisker_low", "whisker_high",
                     F.col("outliers").cast("long")))
