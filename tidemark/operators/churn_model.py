@@ -128,14 +128,30 @@ def _class_weights(train: DataFrame) -> DataFrame:
     return train.join(F.broadcast(w), LABEL)
 
 
+def _spread(df: DataFrame) -> DataFrame:
+    """One partition per task slot of the session.
+
+    A training table small enough for adaptive execution to coalesce into one
+    partition would otherwise run every tree level and optimiser step as a
+    single task. A fixed count is never coalesced.
+    """
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
+
+
 def fit_forest(train: DataFrame, imputer_model, trees: int = 300, depth: int = 8, min_leaf: int = 20,
-               seed: int = SEED):
+               seed: int = SEED, max_memory_mb: int = 1024):
+    """Class-weighted random forest; ``max_memory_mb`` bounds the split statistics of one pass.
+
+    A larger budget lets one pass over the data split more nodes of the 300
+    trees at once, so fewer passes are needed.
+    """
+    train = _spread(train)
     imp = imputer_model.transform(train.select(*KEY, F.col(LABEL).cast("double").alias(LABEL),
                                                *[F.col(c).cast("double").alias(c) for c in FEATURES]))
     data = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(_class_weights(imp))
     rf = RandomForestClassifier(featuresCol="features", labelCol=LABEL, weightCol="weight", numTrees=trees,
                                 maxDepth=depth, minInstancesPerNode=min_leaf, featureSubsetStrategy="sqrt",
-                                seed=seed)
+                                seed=seed, maxMemoryInMB=max_memory_mb)
     return rf.fit(data)
 
 
@@ -153,7 +169,7 @@ def fit_churn_models(train: DataFrame, c: float = 0.5, max_iter: int = 500, tree
     regParam = 1 / (C n); features are centred and scaled with the training
     mean and population deviation (a constant column keeps scale 1).
     """
-    train = train.select(*KEY, LABEL, *[F.col(x).cast("double").alias(x) for x in FEATURES]).persist()
+    train = _spread(train.select(*KEY, LABEL, *[F.col(x).cast("double").alias(x) for x in FEATURES])).persist()
     imputer = fit_imputer(train)
     imp = imputer.transform(train)
     stats = imp.agg(F.count(F.lit(1)).alias("_n"), *[F.avg(x).alias(f"m_{x}") for x in FEATURES],

@@ -18,7 +18,8 @@ def _features(spark: SparkSession, data_dir: str) -> DataFrame:
 def _split_tables(spark: SparkSession, data_dir: str):
     feats = _features(spark, data_dir)
     split = cm.stratified_split(feats)
-    j = feats.join(split.select(*cm.KEY, "split"), list(cm.KEY))
+    # train and test both read the split once instead of re-running its rank plan
+    j = feats.join(split.select(*cm.KEY, "split"), list(cm.KEY)).persist()
     return feats, split, j.filter(F.col("split") == "train").drop("split"), j.filter(F.col("split") == "test").drop("split")
 
 
@@ -42,7 +43,8 @@ def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 def _fit_and_score(spark: SparkSession, data_dir: str, out_dir: str | None = None):
     _, _, train, test = _split_tables(spark, data_dir)
     models = cm.fit_churn_models(train)
-    scored = cm.score_models(models, test)
+    # every evaluation runs several passes over the scores; score the 300 trees once
+    scored = cm.score_models(models, test).persist()
     if out_dir:
         models.save(out_path(out_dir, "churn_models"))
         write_table(scored, out_path(out_dir, "churn_scores"))
