@@ -31,11 +31,11 @@ def survival_summary(df: DataFrame, group: str = "plan", duration: str = "durati
     """Subjects, events, censored, event rate and plain median duration per group and overall."""
     g = df.rollup(group).agg(
         F.grouping(group).alias("_total"), F.count(F.lit(1)).alias("subjects"),
-        F.sum(F.col(event)).alias("events"), F.median(F.col(duration)).alias("_med"))
+        F.count_if(F.col(event) == 1).alias("events"), F.count_if(F.col(event) == 0).alias("censored"),
+        F.median(F.col(duration)).alias("_med"))
     return g.select(
         F.when(F.col("_total") == 1, F.lit(ALL_GROUP)).otherwise(F.col(group)).alias(group),
-        F.col("subjects").cast("long"), F.col("events").cast("long"),
-        (F.col("subjects") - F.col("events")).cast("long").alias("censored"),
+        F.col("subjects").cast("long"), F.col("events").cast("long"), F.col("censored").cast("long"),
         F.bround(F.col("events") / F.col("subjects"), 2).alias("event_rate"),
         F.bround(F.col("_med").cast("double"), 2).alias("median_duration"))
 

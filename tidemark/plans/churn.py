@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tidemark.operators import churn_model as cm
 from tidemark.operators import rfm
 from tidemark.plans.common import AS_OF, load, out_path, write_table
+from tidemark.session import scratch_dir
 
 
 def _features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,11 +25,10 @@ def _split_tables(spark: SparkSession, data_dir: str):
 
 
 def churn_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    feats = _features(spark, data_dir)
-    if out_dir:
-        write_table(feats, out_path(out_dir, "churn_features"))
-        return spark.read.parquet(out_path(out_dir, "churn_features"))
-    return feats
+    """Write the modelling table (to ``out_dir``, else a fresh folder under the checkpoint root) and read it back."""
+    path = out_path(out_dir or scratch_dir(spark, "churn-features"), "churn_features")
+    write_table(_features(spark, data_dir), path)
+    return spark.read.parquet(path)
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
