@@ -75,10 +75,55 @@ SELECT total_revenue, lost_revenue, CASE WHEN total_revenue = 0 THEN NULL ELSE l
 FROM t
 """
 
+# Churn rate per contract-start quarter of at least 50 clients; the highest rate (earliest on ties) is the peak.
+CHURN_BY_QUARTER_COHORT_SQL = f"""WITH {_CLEANED},
+q AS (
+  SELECT year(s.contract_start) || 'Q' || quarter(s.contract_start) AS quarter, count(*) AS clients,
+         count(c.client_id) AS churned, count(c.client_id) / count(*) AS churn_rate
+  FROM clean_sub s LEFT JOIN clean_churn c USING (client_id)
+  WHERE s.contract_start IS NOT NULL GROUP BY 1 HAVING count(*) >= 50
+)
+SELECT quarter, clients, churned, churn_rate,
+       row_number() OVER (ORDER BY churn_rate DESC, quarter) = 1 AS is_peak
+FROM q
+"""
+
+# Churn rate per revenue decile; a value's decile is one more than the inner edges strictly below it.
+CHURN_BY_REVENUE_DECILE_SQL = f"""WITH {_CLEANED},
+e AS (SELECT quantile_cont(monthly_revenue, [0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9]) AS edges FROM clean_sub),
+d AS (
+  SELECT 1 + len(list_filter(e.edges, lambda x: x < s.monthly_revenue)) AS decile, count(*) AS clients,
+         count(c.client_id) AS churned, avg(s.monthly_revenue) AS avg_revenue,
+         count(c.client_id) / count(*) AS churn_rate
+  FROM clean_sub s CROSS JOIN e LEFT JOIN clean_churn c USING (client_id) GROUP BY 1
+)
+SELECT decile, clients, churned, avg_revenue, churn_rate,
+       row_number() OVER (ORDER BY churn_rate DESC, decile) = 1 AS is_peak
+FROM d
+"""
+
+# Days from contract start to churn: summary, quartiles and the share under 90 days.
+TIME_TO_CHURN_SQL = f"""WITH {_CLEANED},
+t AS (
+  SELECT floor(date_diff('second', s.contract_start, c.churn_date) / 86400)::BIGINT AS days
+  FROM clean_churn c JOIN clean_sub s USING (client_id)
+  WHERE c.churn_date IS NOT NULL AND s.contract_start IS NOT NULL
+),
+k AS (SELECT days FROM t WHERE days >= 0)
+SELECT count(*) AS n, avg(days) AS mean, stddev_samp(days) AS std, min(days) AS min,
+       quantile_cont(days, 0.25) AS q25, quantile_cont(days, 0.5) AS q50, quantile_cont(days, 0.75) AS q75,
+       max(days) AS max, count(*) FILTER (WHERE days < 90) AS early,
+       CASE WHEN count(*) = 0 THEN NULL ELSE count(*) FILTER (WHERE days < 90) / count(*) END AS early_share
+FROM k
+"""
+
 SUPPORT_SQL = {
     "clean_subscribers": CLEAN_SUBSCRIBERS_SQL,
     "clean_churn_log": CLEAN_CHURN_LOG_SQL,
     "churn_reasons": CHURN_REASONS_SQL,
     "churn_by_segment": CHURN_BY_SEGMENT_SQL,
     "lost_revenue": LOST_REVENUE_SQL,
+    "churn_by_quarter_cohort": CHURN_BY_QUARTER_COHORT_SQL,
+    "churn_by_revenue_decile": CHURN_BY_REVENUE_DECILE_SQL,
+    "time_to_churn": TIME_TO_CHURN_SQL,
 }
