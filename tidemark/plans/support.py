@@ -67,7 +67,9 @@ def fcr_churn_hypothesis(spark: SparkSession, data_dir: str, out_dir: str | None
     else:
         c = _cleaned(spark, data_dir)
         subs, tickets, churn = c.subscribers, c.tickets, c.churn
-    cf = support.client_fcr(tickets, subs, churn)
+    # seven statistics and the rank passes of Mann-Whitney read these; clean and aggregate them once
+    tickets = tickets.persist()
+    cf = support.client_fcr(tickets, subs, churn).persist()
     verdict = support.fcr_churn_hypothesis(tickets, subs, churn, cf)
     if out_dir:
         write_table(verdict, out_path(out_dir, "fcr_churn_verdict"))
