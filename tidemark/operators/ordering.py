@@ -193,6 +193,26 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], by: Seque
     return w.groupBy(*by, "n").agg(*agg)
 
 
+def running_totals(df: DataFrame, bucket: str, order: Sequence[Column], sums: dict[str, Column],
+                   by: Sequence[str] = ()) -> DataFrame:
+    """Add running sums over ``order``, restarting in each group of ``by``.
+
+    ``bucket`` is a column that never falls along ``order`` and splits a group
+    into parts that one task can sort.  Sums run inside each bucket and are
+    shifted by the totals of earlier buckets, so no task holds a whole group.
+    ``sums`` maps each new column to what it adds up; ``F.lit(1)`` gives ranks.
+    Nothing runs until the result is used.
+    """
+    keys = [*by, bucket]
+    inside = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = Window.partitionBy(*by).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+    totals = df.groupBy(*keys).agg(*[F.sum(w).alias(f"_tm_all_{n}") for n, w in sums.items()])
+    before = totals.select(*keys, *[F.coalesce(F.sum(f"_tm_all_{n}").over(earlier), F.lit(0)).alias(f"_tm_off_{n}")
+                                    for n in sums])
+    out = _join_on_groups(df.withColumns({n: F.sum(w).over(inside) for n, w in sums.items()}), before, keys)
+    return out.withColumns({n: F.col(n) + F.col(f"_tm_off_{n}") for n in sums}).drop(*[f"_tm_off_{n}" for n in sums])
+
+
 def ntile_from_rank(rank, total, tiles: int) -> Column:
     """The tile NTILE(tiles) gives to 1-based ``rank`` out of ``total`` rows.
 
