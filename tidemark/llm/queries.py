@@ -4,10 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.llm import exact_dedup
+from tidemark.llm import exact_dedup, mixing, sharding
 from tidemark.llm.text import read_documents
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents with equal texts, and the one of each that stays."""
     return exact_dedup.mark_repeats(read_documents(spark, data_dir)).drop("repeated")
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that a weighted mix of all sources takes of each document."""
+    return mixing.mix_sources(read_documents(spark, data_dir))
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Placement of every document in one of 40 shards of equal row counts."""
+    return sharding.assign_shards(read_documents(spark, data_dir), 40)
