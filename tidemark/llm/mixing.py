@@ -40,10 +40,10 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, share:
     per = (per.withColumn("weight", F.element_at(F.array(*[F.lit(float(w)) for w in weights]), (place + 1).cast("int")))
            .withColumn("most", F.col("source_size") * float(most_passes)))
     every = Window.partitionBy()
-    by_level = Window.orderBy(F.col("most") / F.col("weight"), F.col("source").asc_nulls_last())
-    earlier, onward = by_level.rowsBetween(Window.unboundedPreceding, -1), by_level.rowsBetween(0, Window.unboundedFollowing)
+    earlier = (Window.orderBy(F.col("most") / F.col("weight"), F.col("source").asc_nulls_last())
+               .rowsBetween(Window.unboundedPreceding, -1))
     left = F.sum("source_size").over(every) * float(share) - F.coalesce(F.sum("most").over(earlier), F.lit(0.0))
-    per = per.withColumn("level", left / F.sum("weight").over(onward))
+    per = per.withColumn("level", left / (F.sum("weight").over(every) - F.coalesce(F.sum("weight").over(earlier), F.lit(0.0))))
     level = F.min(F.when(F.col("level") * F.col("weight") <= F.col("most"), F.struct(F.col("most") / F.col("weight"), "level"))).over(every)
     return per.select("source", "source_size",
                       F.least("most", F.coalesce(level["level"] * F.col("weight"), "most")).alias("target"))

@@ -1,11 +1,24 @@
-"""The corpus jobs: each reads the ``documents`` table of a folder and returns one row per document."""
+"""The corpus jobs: each reads the ``documents`` table of a folder and returns one row per document.
+
+Vocabulary files lie in the folder that the environment variable TOKENIZER_DIR
+names on the machine that starts the job; tasks get their content from there.
+"""
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.llm import exact_dedup, mixing, sharding
+from tidemark.llm import bpe, exact_dedup, mixing, sharding, token_files
 from tidemark.llm.text import read_documents
+from tidemark.session import scratch_dir
+
+
+def vocabulary(name: str) -> str:
+    """Content of a vocabulary file."""
+    return Path(os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -13,6 +26,18 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_dedup.mark_repeats(read_documents(spark, data_dir)).drop("repeated")
 
 
+def token_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the corpus as token ids, and say where each document stands in the files."""
+    path = scratch_dir(spark, "tokens")
+    token_files.write_tokens(read_documents(spark, data_dir), vocabulary("word_bpe_49k.json"), path)
+    return token_files.read_documents_back(spark, path)
+
+
+def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token counts of all documents, with digests of their ids and of the texts decoded from them."""
+    return bpe.round_trip_digests(read_documents(spark, data_dir), vocabulary("byte_bpe_50k.json"))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that a weighted mix of all sources takes of each document."""
     return mixing.mix_sources(read_documents(spark, data_dir))

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.text import whole_text
+from tidemark.session import checkpoint_root
 
 RING_CELLS = 1 << 14
 VIRTUAL_NODES = 128
@@ -29,11 +30,11 @@ def ring(spark: SparkSession, shards: int, cells: int = RING_CELLS, virtual_node
              .select((F.col("id") % shards).cast("int").alias("shard"),
                      F.pmod(F.xxhash64(F.col("id") % shards, F.floor(F.col("id") / shards)), F.lit(cells)).alias("id"))
              .groupBy("id").agg(F.min("shard").alias("node")))
-    onward = Window.orderBy("id").rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    whole = Window.orderBy("id").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    first = lambda w: F.first("node", ignorenulls=True).over(w)
+    # from the last cell back to this one
+    onward = Window.orderBy(F.col("id").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    first = F.min(F.when(F.col("node").isNotNull(), F.struct("id", "node"))).over(Window.partitionBy())["node"]
     return (spark.range(cells, numPartitions=1).join(nodes, "id", "left")
-            .select(F.col("id").alias("cell"), F.coalesce(first(onward), first(whole)).alias("owner")))
+            .select(F.col("id").alias("cell"), F.coalesce(F.last("node", ignorenulls=True).over(onward), first).alias("owner")))
 
 
 def _segments(counts: DataFrame, owners: DataFrame, shards: int) -> DataFrame:
@@ -50,7 +51,7 @@ def _segments(counts: DataFrame, owners: DataFrame, shards: int) -> DataFrame:
              .withColumn("rows", F.sum("n").over(total))
              .withColumn("room", F.floor(F.col("rows") / shards) + (F.col("owner") < F.col("rows") % shards).cast("long"))
              .withColumn("base", zero(F.sum("n").over(before("owner"))))
-             .withColumn("stay", F.greatest(F.lit(0), F.least("n", F.col("room") - F.col("base")))))
+             .withColumn("stay", F.greatest(F.lit(0), F.least("n", F.col("room") - F.col("base")))).checkpoint())
     own = cells.filter("stay > 0").select("cell", F.lit(0).alias("from_rank"), F.col("stay").alias("to_rank"),
                                           F.col("owner").alias("shard"), "base")
     # a shard's room is offered at its first cell; shards that own no cell offer theirs at cell 0
@@ -69,7 +70,7 @@ def _segments(counts: DataFrame, owners: DataFrame, shards: int) -> DataFrame:
     line = Window.orderBy("cell", "kind", "owner").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     steps = (steps.withColumn("place", F.row_number().over(line)).withColumn("waiting", F.sum(F.col("over") - F.col("free")).over(line)))
     lowest = F.min(F.struct("waiting", "place")).over(total)["place"]
-    steps = steps.withColumn("turn", (F.col("place") <= lowest).cast("int"))
+    steps = steps.withColumn("turn", (F.col("place") <= lowest).cast("int")).checkpoint()
     # cut the line of waiting documents and the line of free slots at the same points
     round_ = Window.orderBy("turn", "place").rowsBetween(Window.unboundedPreceding, -1)
     steps = (steps.withColumn("over_at", zero(F.sum("over").over(round_))).withColumn("free_at", zero(F.sum("free").over(round_))))
@@ -87,7 +88,7 @@ def _segments(counts: DataFrame, owners: DataFrame, shards: int) -> DataFrame:
                         F.coalesce(start + F.col("until") - F.col("at"), F.lit(2**62)).alias("to_rank"),
                         F.col("slot.owner").alias("shard"),
                         (F.col("slot.start") + F.col("at") - F.col("slot.free_at")).alias("base"))
-    return own.unionByName(moved)
+    return own.unionByName(moved).checkpoint()
 
 
 def assign_shards(documents: DataFrame, shards: int, cells: int = RING_CELLS,
@@ -103,6 +104,7 @@ def assign_shards(documents: DataFrame, shards: int, cells: int = RING_CELLS,
     their own; an empty table gives an empty result.
     """
     spark = documents.sparkSession
+    checkpoint_root(spark)
     rows = documents.select(
         "doc_id", (F.octet_length(whole_text()) + ROW_OVERHEAD).cast("long").alias("size"),
         F.crc32(whole_text().cast("binary")).alias("text_crc32"), F.xxhash64("doc_id").alias("key"))
