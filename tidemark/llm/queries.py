@@ -11,7 +11,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.llm import bpe, exact_dedup, mixing, sharding, token_files
+from tidemark.llm import bpe, exact_dedup, jaccard_join, mixing, sharding, token_files
 from tidemark.llm.text import read_documents
 from tidemark.session import scratch_dir
 
@@ -46,3 +46,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Placement of every document in one of 40 shards of equal row counts."""
     return sharding.assign_shards(read_documents(spark, data_dir), 40)
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share at least three quarters of their five-word shingles."""
+    return jaccard_join.similar_groups(read_documents(spark, data_dir))
