@@ -9,9 +9,10 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tidemark.llm import bpe, exact_dedup, jaccard_join, mixing, sharding, token_files
+from tidemark.llm import bpe, exact_dedup, jaccard_join, line_dedup, mixing, sharding, token_files, toxicity
 from tidemark.llm.text import read_documents
 from tidemark.session import scratch_dir
 
@@ -51,3 +52,21 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share at least three quarters of their five-word shingles."""
     return jaccard_join.similar_groups(read_documents(spark, data_dir))
+
+
+def fold(parts: int) -> Column:
+    """A fixed part, from 0 on, of each document by its id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from the labelled ones outside the held-out fifth."""
+    labels = spark.read.parquet(f"{data_dir.rstrip('/')}/labels.parquet")
+    scored = toxicity.score_toxicity(read_documents(spark, data_dir), labels, fold(5) != 0)
+    return scored.select("doc_id", (fold(5) == 0).alias("held_out"), "score", "predicted")
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What remains of every document without the long lines that many documents repeat."""
+    cleaned = line_dedup.drop_repeated_lines(read_documents(spark, data_dir))
+    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
