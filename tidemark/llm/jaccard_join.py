@@ -289,8 +289,9 @@ def verified_links(documents: DataFrame, nodes: DataFrame, clusters: DataFrame)
 def similar_groups(documents: DataFrame) -> DataFrame:
     """The group of similar documents that each document belongs to.
 
-    Returns doc_id, n_shingles and component_id, the smallest doc_id that links
-    reach.  Null and texts without words have no shingles and stay alone.
+    Returns doc_id, n_shingles, component_id (the smallest doc_id that links
+    reach), text_key (a hash of the text) and first, which marks one document of
+    each group.  Null and texts without words have no shingles and stay alone.
     Repeated rows belong to the same group.  A null doc_id is never the smallest
     while another is there.  An empty table gives an empty result.
     """
@@ -301,6 +302,17 @@ def similar_groups(documents: DataFrame) -> DataFrame:
     clusters = clusters.join(nodes.select("node").distinct(), "node", "left_semi")  # without the shingles among them
     groups = connected_components(verified_links(documents, nodes, clusters)).withColumnRenamed("node", "_node")
     grouped = nodes.join(groups, F.col("node") == F.col("_node"), "left").withColumn("component", F.coalesce("component", "node"))
-    least = grouped.filter("component is not null").groupBy("component").agg(F.min("doc_id").alias("least")).withColumnRenamed("component", "_component")
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")
+    least = grouped.filter("component is not null").groupBy(F.col("component").alias("_component")).agg(F.min(place).alias("least"))
     return grouped.join(least, F.col("component") == F.col("_component"), "left").select(
-        "doc_id", "n_shingles", F.coalesce("least", "doc_id").alias("component_id"))
+        "doc_id", "n_shingles", F.coalesce("least.doc_id", "doc_id").alias("component_id"), "text_key",
+        (F.col("least").isNull() | (place == F.col("least"))).alias("first"))
+
+
+def drop_similar(documents: DataFrame) -> DataFrame:
+    """One document, with all its columns, of each group of similar ones.
+
+    Rows that repeat both doc_id and text stay or go together.
+    """
+    first = similar_groups(documents).filter("first").select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).distinct()
+    return documents.join(first, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64(whole_text()) == F.col("_key")), "left_semi")

@@ -12,7 +12,8 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import bpe, exact_dedup, jaccard_join, line_dedup, mixing, sharding, token_files, toxicity
+from tidemark.llm import (bpe, exact_dedup, jaccard_join, language_model, line_dedup, merkle, mixing, sharding, token_files,
+                          toxicity)
 from tidemark.llm.text import read_documents
 from tidemark.session import scratch_dir
 
@@ -51,7 +52,8 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share at least three quarters of their five-word shingles."""
-    return jaccard_join.similar_groups(read_documents(spark, data_dir))
+    groups = jaccard_join.similar_groups(read_documents(spark, data_dir))
+    return groups.select("doc_id", "n_shingles", "component_id")
 
 
 def fold(parts: int) -> Column:
@@ -70,3 +72,14 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """What remains of every document without the long lines that many documents repeat."""
     cleaned = line_dedup.drop_repeated_lines(read_documents(spark, data_dir))
     return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def edit_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merkle fingerprints of all documents and of edited copies, and how like they are."""
+    return merkle.compare_with_edits(read_documents(spark, data_dir))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document, learned from nine tenths of them."""
+    scored = language_model.score_texts(read_documents(spark, data_dir), fold(10) != 0, fold(10) == 1)
+    return scored.select("doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

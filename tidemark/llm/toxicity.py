@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
@@ -19,6 +19,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from tidemark.llm.text import whole_text
 from tidemark.llm.word_codes import text_slices
@@ -78,15 +79,18 @@ def features(text: str, lexicon: dict[str, float]) -> list[float]:
             math.log1p(n)]
 
 
-def with_features(documents: DataFrame, lexicon: dict[str, float]) -> DataFrame:
-    """doc_id and the features of each text."""
+def with_features(documents: DataFrame, lexicon: dict[str, float], keep: Sequence[str]) -> DataFrame:
+    """The columns to keep, and as ``_features`` the features of each text."""
+    keep = [x for x in documents.columns if x in keep and x != "_features"]
+    schema = StructType([*documents.select(*keep).schema.fields, StructField("_features", ArrayType(DoubleType()))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            found = [features(x or "", lexicon) for x in batch["text"].to_pylist()]
-            yield pa.record_batch({"doc_id": batch["doc_id"], "features": pa.array(found, pa.list_(pa.float64()))})
+        for batch in text_slices(batches, "_text"):
+            found = pa.array([features(x or "", lexicon) for x in batch["_text"].to_pylist()], pa.list_(pa.float64()))
+            yield pa.record_batch([*[batch[x] for x in keep], found], names=[*keep, "_features"])
 
-    return documents.select("doc_id", "text").mapInArrow(run, "doc_id bigint, features array<double>")
+    rows = documents.select(*keep, whole_text().alias("_text"))
+    return rows.mapInArrow(run, schema).withColumn("_features", array_to_vector("_features"))
 
 
 def learn_lexicon(labelled: DataFrame) -> dict[str, float]:
@@ -108,43 +112,48 @@ def learn_lexicon(labelled: DataFrame) -> dict[str, float]:
     return {row["stem"]: row["odds"] for row in most.collect()}
 
 
-def score_toxicity(documents: DataFrame, labels: DataFrame, training: Column, texts: DataFrame | None = None) -> DataFrame:
-    """Score every document: doc_id, score from 0 to 1 and predicted (1 from 0.5 on).
+def score_toxicity(documents: DataFrame, labels: DataFrame, training: Column, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """Score every document: the columns to keep, score from 0 to 1 and predicted (1 from 0.5 on).
 
     ``labels`` has doc_id and toxic (0 or 1); the model learns from its rows
-    for which ``training`` holds, TRAINING_ROWS of them at most.  Their texts
-    come from ``texts``, or else from ``documents``.  Null and empty texts get the score of a
-    text without features.  Where the training rows don't hold both labels,
-    every score is their share of toxic rows (0 without rows).  Rows with a
-    null label are left out; repeated rows are scored each.
+    for which ``training`` holds, TRAINING_ROWS of them at most.  Null and
+    empty texts get the score of a text without features.  Where the training
+    rows don't hold both labels, every score is their share of toxic rows (0
+    without rows).  Rows with a null label are left out; repeated rows are
+    scored each.  Columns named score or predicted are replaced.
     """
     checkpoint_root(documents.sparkSession)
+    keep = [x for x in keep if x not in ("score", "predicted")]
     chosen = (labels.filter(training & F.col("toxic").isNotNull() & F.col("doc_id").isNotNull())
               .select(F.col("doc_id").alias("_id"), F.col("toxic").cast("int").alias("toxic"))
               .dropDuplicates(["_id"]).orderBy(F.xxhash64("_id"), "_id").limit(TRAINING_ROWS))
-    rows = ((documents if texts is None else texts).select("doc_id", whole_text().alias("text"))
+    rows = (documents.select("doc_id", whole_text().alias("text"))
             .join(F.broadcast(chosen), F.col("doc_id") == F.col("_id")).drop("_id").checkpoint())
     apart = F.pmod(F.xxhash64("doc_id", F.lit("calibration")), F.lit(4)) == 0
-    share, least, most = rows.agg(F.avg("toxic"), F.min("toxic"), F.max("toxic")).first()
-    if least == most or rows.filter(~apart).agg(F.countDistinct("toxic")).first()[0] < 2:
+    share = rows.agg(F.avg("toxic")).first()[0]
+    if rows.filter(~apart).select("toxic").distinct().count() < 2:
         score = F.lit(float(share or 0.0))
-        return documents.select("doc_id", score.alias("score"), (score >= 0.5).cast("int").alias("predicted"))
+        return documents.select(*keep, score.alias("score")).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
     lexicon = learn_lexicon(rows.filter(~apart))
-    labelled = (with_features(rows, lexicon).join(rows.select(F.col("doc_id").alias("_id"), "toxic"), F.col("doc_id") == F.col("_id"))
-                .select("doc_id", array_to_vector("features").alias("features"), F.col("toxic").cast("double").alias("label")).checkpoint())
-    trees = GBTClassifier(maxIter=20, maxDepth=4, stepSize=0.2, seed=7, minInstancesPerNode=5).fit(labelled.filter(~apart))
-    held = margin(trees, labelled.filter(apart))
-    held = held if held.select("label").distinct().count() == 2 else margin(trees, labelled)
-    isotonic = IsotonicRegression(featuresCol="margin").fit(held)
-    scored = margin(trees, with_features(documents, lexicon).withColumn("features", array_to_vector("features")))
-    scored = isotonic.transform(scored)
+    labelled = with_features(rows, lexicon, ["doc_id", "toxic"]).withColumn("label", F.col("toxic").cast("double")).checkpoint()
+    trees = GBTClassifier(featuresCol="_features", predictionCol="_class", maxIter=20, maxDepth=4, stepSize=0.2, seed=7,
+                          minInstancesPerNode=5).setRawPredictionCol("_raw").setProbabilityCol("_chance").fit(labelled.filter(~apart))
+    held = with_margin(trees, labelled.filter(apart))
+    held = held if held.select("label").distinct().count() == 2 else with_margin(trees, labelled)
+    isotonic = IsotonicRegression(featuresCol="_margin", predictionCol="_calibrated").fit(held)
+    scored = isotonic.transform(with_margin(trees, with_features(documents, lexicon, keep)))
     # within a step of the calibrated curve, the margin still orders texts
-    score = 0.99 * F.col("prediction") + 0.01 / (1 + F.exp(-2 * F.col("margin")))
-    return scored.select("doc_id", score.alias("score")).withColumn(
-        "predicted", (F.col("score") >= 0.5).cast("int"))
+    score = 0.99 * F.col("_calibrated") + 0.01 / (1 + F.exp(-2 * F.col("_margin")))
+    return scored.select(*keep, score.alias("score")).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
-def margin(trees: GBTClassificationModel, rows: DataFrame) -> DataFrame:
+def with_margin(trees: GBTClassificationModel, rows: DataFrame) -> DataFrame:
     """Add the trees' margin, which is above 0 where they take a text for toxic."""
-    scored = trees.transform(rows).withColumn("margin", vector_to_array("rawPrediction")[1])
-    return scored.drop("rawPrediction", "probability", "prediction")
+    return trees.transform(rows).withColumn("_margin", vector_to_array("_raw")[1]).drop("_raw", "_chance", "_class")
+
+
+def drop_toxic(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """The documents, with all their columns, that a model of all labels does not take for toxic."""
+    marks = documents.select(F.struct("*").alias("_document"), "doc_id", "text")
+    scored = score_toxicity(marks, labels, F.lit(True), keep=["_document"])
+    return scored.filter("predicted = 0").select("_document.*")
