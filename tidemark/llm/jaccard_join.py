@@ -129,8 +129,11 @@ def frequent_shingles(documents: DataFrame, ranges: int) -> tuple[np.ndarray, np
         return pa.table({"shingle": keys.view(np.int64), "documents": counts[often]})
 
     counted = (documents.select("text").mapInArrow(send, "range int, shingles binary").groupBy("range")
-               .applyInArrow(count, "shingle bigint, documents bigint"))
-    most = counted.orderBy(F.col("documents").desc(), "shingle").limit(FREQUENT).toPandas()
+               .applyInArrow(count, "shingle bigint, documents bigint").withColumn("step", F.floor(8 * F.log2("documents"))).checkpoint())
+    # the lowest step of frequency from which on all shingles fit
+    steps = counted.groupBy("step").count().orderBy(F.col("step").desc()).toPandas()
+    fits = steps["step"][steps["count"].cumsum() <= FREQUENT]
+    most = counted.filter(F.col("step") >= int(fits.min() if len(fits) else 1 << 30)).select("shingle", "documents").toPandas()
     order = np.argsort(most["shingle"].to_numpy(np.int64))
     return most["shingle"].to_numpy(np.int64)[order].view(np.uint64), most["documents"].to_numpy(np.int64)[order]
 
@@ -181,7 +184,7 @@ def candidate_links(documents: DataFrame, ranges: int) -> DataFrame:
     def link(table: pa.Table) -> pa.Table:
         rows = np.concatenate([np.frombuffer(x.as_buffer(), _POSTING) for x in table["postings"]])
         hot = rows["matches"] == _ALWAYS
-        out = [_hot_links(rows[hot])]
+        out, gathered = [], [_hot_links(rows[hot])]
         rows = rows[~hot]
         rows = rows[np.lexsort((rows["node"], rows["size"], rows["shingle"]))]
         same = rows["shingle"][1:] == rows["shingle"][:-1]
@@ -200,8 +203,8 @@ def candidate_links(documents: DataFrame, ranges: int) -> DataFrame:
                 sizes = members["size"].astype(np.int64)
                 gap = np.hstack([np.ones((len(lists), 1), bool), 100 * sizes[:, :-1] < PERCENT * sizes[:, 1:]])
                 leader = np.maximum.accumulate(np.where(gap, np.arange(length), 0), axis=1)
-                out.append(_links(np.take_along_axis(members["node"], leader, 1)[~gap], members["node"][~gap], _ALWAYS, 1))
-        found = np.concatenate(out)
+                gathered.append(_links(np.take_along_axis(members["node"], leader, 1)[~gap], members["node"][~gap], _ALWAYS, 1))
+        found = np.concatenate([*out, _one_each(np.concatenate(gathered))])
         return pa.table({name: found[name] for name in _LINK.names})
 
     sent = documents.select("text").mapInArrow(send, "range int, postings binary")
@@ -227,6 +230,23 @@ def _hot_links(rows: np.ndarray) -> np.ndarray:
     return np.concatenate(parts)
 
 
+def _one_each(links: np.ndarray) -> np.ndarray:
+    """Links that connect the same nodes, with one for each node but the first of its component."""
+    names, at = np.unique(np.concatenate([links["a"], links["b"]]), return_inverse=True)
+    a, b = at[:len(links)], at[len(links):]
+    label = np.arange(len(names))
+    while True:
+        low, new = np.minimum(label[a], label[b]), label.copy()
+        np.minimum.at(new, a, low)
+        np.minimum.at(new, b, low)
+        new = new[new]
+        if (new == label).all():
+            break
+        label = new
+    moved = label != np.arange(len(names))
+    return _links(names[label[moved]], names[moved], _ALWAYS, 1)
+
+
 def _block_links(a: list[np.ndarray], b: list[np.ndarray] | None) -> Iterator[tuple[int, int]]:
     """Similar pairs that connect all similar sets of ``a`` and ``b``, or of ``a`` alone."""
     other = a if b is None else b
