@@ -92,13 +92,13 @@ def feature_adoption(events: DataFrame, as_of: dt.date, days: int = 30, top_n: i
                     pct_of_counts("users", "_active").alias("pct_of_active")))
 
 
-def approx_daily_active_users(events: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate DAU over the whole history with HyperLogLog++ sketches.
+def approx_daily_active_users(events: DataFrame, log_entries: int = 14) -> DataFrame:
+    """Approximate DAU over the whole history with theta sketches.
 
-    ``approx_count_distinct`` keeps a fixed-size sketch per day, so memory does
-    not grow with the number of users.  At rsd = 0.01 the sketch is exact for
-    small cardinalities (it starts in linear-counting mode) and its relative
-    error is about 1%, well inside a 5% bound.
+    A sketch keeps up to 2^log_entries hashes per day, so memory does not grow
+    with the number of users.  Days with fewer users are counted exactly, and
+    the relative error of the others is about 1%.
     """
+    sketch = F.theta_sketch_agg("user_id", log_entries)
     return (active_rows(events, None, None).groupBy(F.to_date("created_at").alias("activity_date"))
-            .agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("approx_dau")))
+            .agg(F.theta_sketch_estimate(sketch).cast("double").alias("approx_dau")))
