@@ -77,15 +77,15 @@ def test_contingency_table_keeps_zero_cells(spark):
     assert got == [("a", "x", 1), ("a", "y", 0), ("b", "x", 0), ("b", "y", 1)]
 
 
-@pytest.mark.parametrize("local_limit", [None, 0])
-def test_exact_quantiles_match_numpy(spark, local_limit):
+@pytest.mark.parametrize("n_parts", [None, 7])
+def test_exact_quantiles_match_numpy(spark, n_parts):
     rng = np.random.default_rng(7)
     # one hot group holding most rows, heavy ties, a one-row group and NULL values
     rows = [("hot", float(v)) for v in rng.integers(0, 30, 400)]
     rows += [("cold", float(v)) for v in rng.normal(5, 2, 37)] + [("single", 3.5), ("cold", None)]
     df = spark.createDataFrame(rows, "k string, v double")
     probs = [0.0, 0.25, 0.5, 0.9, 1.0]
-    got = {r.k: r for r in ordering.exact_quantiles(df, "v", probs, by=["k"], local_limit=local_limit).collect()}
+    got = {r.k: r for r in ordering.exact_quantiles(df, "v", probs, by=["k"], n_parts=n_parts).collect()}
     for k in ("hot", "cold", "single"):
         vals = np.array([v for kk, v in rows if kk == k and v is not None])
         assert got[k].n == len(vals)
@@ -93,13 +93,22 @@ def test_exact_quantiles_match_numpy(spark, local_limit):
             assert getattr(got[k], f"q{int(round(p * 100))}") == pytest.approx(np.percentile(vals, p * 100), abs=1e-9)
 
 
+def test_exact_quantiles_of_one_value_on_most_rows_and_of_none(spark):
+    values = [4.0] * 900 + [float(v) for v in range(100)]
+    got = ordering.exact_quantiles(spark.createDataFrame([(v,) for v in values], "v double"), "v", [0.02, 0.5, 0.97],
+                                   names=["a", "b", "c"], n_parts=6).collect()
+    assert [tuple(r) for r in got] == [(1000, *[pytest.approx(np.percentile(values, p)) for p in (2, 50, 97)])]
+    none = ordering.exact_quantiles(spark.createDataFrame([(None,)], "v double"), "v", [0.5]).collect()
+    assert [tuple(r) for r in none] == [(0, None)]
+
+
 def test_global_row_number_and_running_sum_distributed(spark):
     rng = np.random.default_rng(11)
     rows = [(int(g), int(i), int(w)) for i, (g, w) in enumerate(zip(rng.integers(0, 3, 300), rng.integers(0, 5, 300)))]
     df = spark.createDataFrame(rows, "g int, id int, w int")
     from pyspark.sql import functions as F
-    numbered = ordering.global_row_number(df, [F.col("g"), F.col("id")], "rn", by=["g"], n_parts=5, local_limit=0)
-    summed = ordering.global_running_sum(df, [F.col("g"), F.col("id")], ["w"], by=["g"], n_parts=5, local_limit=0)
+    numbered = ordering.global_row_number(df, [F.col("g"), F.col("id")], "rn", by=["g"], n_parts=5)
+    summed = ordering.global_running_sum(df, [F.col("g"), F.col("id")], ["w"], by=["g"], n_parts=5)
     rn = {(r.g, r.id): r.rn for r in numbered.collect()}
     cs = {(r.g, r.id): r.cum_w for r in summed.collect()}
     for g in range(3):

@@ -3,10 +3,10 @@
 A window with ``orderBy`` and no ``partitionBy`` moves every row into one
 task.  These helpers instead range-partition on the full sort key (tie-break
 included, so heavily tied values still spread out), number or sum rows inside
-each partition, and add per-partition offsets computed from a table with one
+each partition, and add the totals of earlier partitions from a table with one
 row per partition.  The range-partitioned data is checkpointed (reliably, in
-the session's checkpoint folder) before the offsets are computed, so partition
-ids cannot change between the two passes.
+the session's checkpoint folder) before the totals are computed, so partition
+ids cannot change between the two passes.  Tables of every size take this path.
 """
 
 from __future__ import annotations
@@ -15,77 +15,32 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tidemark.session import checkpoint_root, shuffle_partitions
 
-# Largest row count ordered inside a single task.  Below it a plain window (or
-# Spark's exact ``percentile``) is cheaper than the distributed plan; above
-# it the range-partitioned plan is used.  The count is measured per call.
-SINGLE_TASK_LIMIT = 2_000_000
-
 _PID = "_tm_pid"
-_POS = "_tm_pos"
 
 
-def _range_sorted(df: DataFrame, order: Sequence[Column], n_parts: int | None) -> DataFrame:
+def _in_ranges(df: DataFrame, order: Sequence[Column], n_parts: int | None) -> DataFrame:
+    """``df`` with the number of the range of ``order`` that each row falls in."""
     spark = df.sparkSession
     checkpoint_root(spark)
-    n = n_parts or shuffle_partitions(spark)
-    return df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-
-
-def _partition_offsets(ranged: DataFrame, weights: Sequence[str]) -> DataFrame:
-    """One row per partition with the sum of each weight over earlier partitions."""
-    aggs = [F.count(F.lit(1)).alias("_tm_n")] + [F.sum(w).alias(f"_tm_tot_{w}") for w in weights]
-    per = ranged.groupBy(_PID).agg(*aggs)
-    before = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
-    cols = [F.col(_PID), F.coalesce(F.sum("_tm_n").over(before), F.lit(0)).alias("_tm_off_n")]
-    cols += [F.coalesce(F.sum(f"_tm_tot_{w}").over(before), F.lit(0)).alias(f"_tm_off_{w}") for w in weights]
-    # at most one row per partition, so the broadcast is bounded by configuration
-    return F.broadcast(per.select(*cols))
-
-
-def _fits_one_task(df: DataFrame, by: Sequence[str], limit: int | None) -> bool:
-    """True when the largest group (or the whole table) is small enough for one task."""
-    limit = SINGLE_TASK_LIMIT if limit is None else limit
-    if limit <= 0:
-        return False
-    if by:
-        biggest = df.groupBy(*by).count().agg(F.max("count")).first()[0]
-    else:
-        biggest = df.count()
-    return (biggest or 0) <= limit
+    ranged = df.repartitionByRange(n_parts or shuffle_partitions(spark), *order)
+    return ranged.withColumn(_PID, F.spark_partition_id()).checkpoint()
 
 
 def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "row_number",
-                      by: Sequence[str] = (), n_parts: int | None = None,
-                      local_limit: int | None = None) -> DataFrame:
+                      by: Sequence[str] = (), n_parts: int | None = None) -> DataFrame:
     """Add ``name`` = 1-based position of each row in ``order``.
 
     With ``by``, the number restarts at 1 in each group; ``order`` must then
     start with the ``by`` columns.  ``order`` should make rows unique, or the
     numbering among exact ties is arbitrary.
     """
-    if _fits_one_task(df, by, local_limit):
-        w = Window.partitionBy(*by).orderBy(*order) if by else Window.orderBy(*order)
-        return df.withColumn(name, F.row_number().over(w).cast("long"))
-    ranged = _range_sorted(df, order, n_parts)
-    ranged = (ranged.withColumn(_PID, F.spark_partition_id())
-              .withColumn(_POS, F.monotonically_increasing_id() - F.shiftleft(F.col(_PID).cast("long"), 33)))
-    ranged = ranged.checkpoint(eager=True)
-    offsets = _partition_offsets(ranged, [])
-    out = (ranged.join(offsets, _PID)
-           .withColumn(name, (F.col("_tm_off_n") + F.col(_POS) + 1).cast("long"))
-           .drop(_PID, _POS, "_tm_off_n"))
-    if by:
-        starts = out.groupBy(*by).agg(F.min(name).alias("_tm_start"))
-        out = _join_on_groups(out, starts, by).withColumn(name, F.col(name) - F.col("_tm_start") + 1).drop("_tm_start")
-    return out
-
-
-def _join_on_groups(left: DataFrame, right: DataFrame, by: Sequence[str], how: str = "inner",
-                    extra: Sequence[tuple[str, str]] = ()) -> DataFrame:
+    return running_totals(_in_ranges(df, order, n_parts), _PID, order, {name: F.lit(1)}, by).drop(_PID)
+
+
+def _join_on_groups(left: DataFrame, right: DataFrame, by: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on the ``by`` columns treating NULL keys as equal; keeps the left key columns.
 
     The right side's keys are renamed first, so joining a table with an
@@ -94,103 +49,57 @@ def _join_on_groups(left: DataFrame, right: DataFrame, by: Sequence[str], how: s
     ren = right
     for i, b in enumerate(by):
         ren = ren.withColumnRenamed(b, f"_tm_k{i}")
-    for i, (lc, rc) in enumerate(extra):
-        ren = ren.withColumnRenamed(rc, f"_tm_x{i}")
     cond = [F.col(b).eqNullSafe(F.col(f"_tm_k{i}")) for i, b in enumerate(by)]
-    cond += [F.col(lc) == F.col(f"_tm_x{i}") for i, (lc, _) in enumerate(extra)]
     joined = left.join(ren, cond, how) if cond else left.join(ren, how=how)
-    return joined.drop(*[f"_tm_k{i}" for i in range(len(by))], *[f"_tm_x{i}" for i in range(len(extra))])
+    return joined.drop(*[f"_tm_k{i}" for i in range(len(by))])
 
 
 def global_running_sum(df: DataFrame, order: Sequence[Column], weights: Sequence[str],
                        prefix: str = "cum_", by: Sequence[str] = (),
-                       n_parts: int | None = None, local_limit: int | None = None) -> DataFrame:
+                       n_parts: int | None = None) -> DataFrame:
     """Add ``prefix + w`` = inclusive running sum of each weight column in ``order``.
 
-    Rows are summed in partition order by a pandas function over Arrow
-    batches (the iterator of one partition arrives in sorted order), then
-    shifted by the totals of earlier partitions.  With ``by`` the sums restart
-    in each group; ``order`` must then start with the ``by`` columns.
+    NULL weights count as 0.  With ``by`` the sums restart in each group;
+    ``order`` must then start with the ``by`` columns.
     """
-    weights = list(weights)
-    if _fits_one_task(df, by, local_limit):
-        w = (Window.partitionBy(*by) if by else Window.partitionBy()).orderBy(*order).rowsBetween(
-            Window.unboundedPreceding, Window.currentRow)
-        out = df
-        for wc in weights:
-            out = out.withColumn(prefix + wc, F.sum(F.coalesce(F.col(wc).cast("double"), F.lit(0.0))).over(w))
-        return out
-    ranged = _range_sorted(df, order, n_parts)
-    fields = list(ranged.schema.fields)
-    out_schema = T.StructType(fields + [T.StructField(_PID, T.IntegerType(), False)]
-                              + [T.StructField(f"_tm_loc_{w}", T.DoubleType(), True) for w in weights])
-
-    def running(batches):
-        from pyspark import TaskContext
-        pid = TaskContext.get().partitionId()
-        carry = {w: 0.0 for w in weights}
-        for pdf in batches:
-            pdf[_PID] = pid
-            for w in weights:
-                vals = pdf[w].astype("float64").fillna(0.0)
-                cs = vals.cumsum() + carry[w]
-                if len(cs):
-                    carry[w] = float(cs.iloc[-1])
-                pdf[f"_tm_loc_{w}"] = cs
-            yield pdf
-
-    local = ranged.mapInPandas(running, out_schema).checkpoint(eager=True)
-    offsets = _partition_offsets(local, weights)
-    out = local.join(offsets, _PID)
-    for w in weights:
-        out = out.withColumn(prefix + w, F.col(f"_tm_loc_{w}") + F.col(f"_tm_off_{w}"))
-    out = out.drop(_PID, "_tm_off_n", *[f"_tm_loc_{w}" for w in weights], *[f"_tm_off_{w}" for w in weights])
-    if by:
-        # running sum just before the first row of each group
-        starts = out.groupBy(*by).agg(*[F.min(F.col(prefix + w) - F.coalesce(F.col(w).cast("double"), F.lit(0.0)))
-                                        .alias(f"_tm_s_{w}") for w in weights])
-        out = _join_on_groups(out, starts, by)
-        for w in weights:
-            out = out.withColumn(prefix + w, F.col(prefix + w) - F.col(f"_tm_s_{w}")).drop(f"_tm_s_{w}")
-    return out
+    sums = {prefix + w: F.coalesce(F.col(w).cast("double"), F.lit(0.0)) for w in weights}
+    return running_totals(_in_ranges(df, order, n_parts), _PID, order, sums, by).drop(_PID)
 
 
 def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], by: Sequence[str] = (),
-                    names: Sequence[str] | None = None, n_parts: int | None = None,
-                    local_limit: int | None = None) -> DataFrame:
+                    names: Sequence[str] | None = None, n_parts: int | None = None) -> DataFrame:
     """Exact quantiles with linear interpolation at position p * (n - 1).
 
     This is the definition NumPy, pandas and Spark's ``percentile`` use.  It
-    does not hold a group's values in memory: rows are ranked within their
-    group with :func:`global_row_number`, and only the two order statistics
-    around each requested position are fetched by an equi-join.  Returns one
-    row per group with ``n`` and one column per probability.
+    does not hold a group's values in memory: rows are counted per distinct
+    value, so repeated values collapse, and running counts tell which values
+    stand at the two positions around each quantile.  Returns one row per group
+    with ``n`` and one column per probability; without ``by``, an empty table
+    gives one row with ``n`` 0 and NULL quantiles.
     """
     names = list(names or [f"q{int(round(p * 100))}" for p in probs])
-    clean = df.select(*by, F.col(value).cast("double").alias("_tm_v")).filter(F.col("_tm_v").isNotNull())
-    if _fits_one_task(clean, by, local_limit):
-        # exact, same interpolation; holds one group's values in one task
-        qs = F.percentile("_tm_v", [float(p) for p in probs])
-        agg = clean.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), qs.alias("_tm_q"))
-        return agg.select(*by, "n", *[F.col("_tm_q")[i].alias(nm) for i, nm in enumerate(names)])
-    ranked = global_row_number(clean, [*[F.col(b) for b in by], F.col("_tm_v")], "_tm_r", by=by, n_parts=n_parts,
-                               local_limit=0)
-    sizes = ranked.groupBy(*by).agg(F.count(F.lit(1)).alias("n"))
-    probe = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(float(p)).alias("p")) for i, p in enumerate(probs)])
-    wanted = (sizes.select(*by, "n", F.inline(probe))
-              .withColumn("_pos", F.col("p") * (F.col("n") - 1))
-              .withColumn("_lo", F.floor("_pos").cast("long") + 1)
-              .withColumn("_hi", F.ceil("_pos").cast("long") + 1)
-              .withColumn("_frac", F.col("_pos") - F.floor("_pos")))
-    need = (wanted.select(*by, F.explode(F.array_distinct(F.array("_lo", "_hi"))).alias("_tm_r")).distinct())
-    picked = _join_on_groups(ranked, need, by, "left_semi", extra=[("_tm_r", "_tm_r")])
-    lo = picked.select(*by, F.col("_tm_r").alias("_lo"), F.col("_tm_v").alias("_vlo"))
-    hi = picked.select(*by, F.col("_tm_r").alias("_hi"), F.col("_tm_v").alias("_vhi"))
-    w = _join_on_groups(wanted, lo, by, extra=[("_lo", "_lo")])
-    w = _join_on_groups(w, hi, by, extra=[("_hi", "_hi")])
-    w = w.withColumn("_q", F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * F.col("_frac"))
-    agg = [F.first(F.when(F.col("i") == i, F.col("_q")), ignorenulls=True).alias(nm) for i, nm in enumerate(names)]
-    return w.groupBy(*by, "n").agg(*agg)
+    counts = (df.select(*by, F.col(value).cast("double").alias("_tm_v")).filter(F.col("_tm_v").isNotNull())
+              .groupBy(*by, "_tm_v").agg(F.count(F.lit(1)).alias("_tm_c")))
+    order = [*[F.col(b) for b in by], F.col("_tm_v")]
+    upto = running_totals(_in_ranges(counts, order, n_parts), _PID, order, {"_tm_upto": F.col("_tm_c")}, by)
+    sizes = upto.groupBy(*by).agg(F.sum("_tm_c").alias("_tm_n"))
+    placed = _join_on_groups(upto, sizes, by)
+
+    def position(p: float, n: str) -> Column:
+        return F.lit(float(p)) * (F.col(n) - 1)
+
+    around = []
+    for i, p in enumerate(probs):
+        at = position(p, "_tm_n")
+        around += [F.min(F.when(F.col("_tm_upto") > F.floor(at), F.col("_tm_v"))).alias(f"_tm_lo{i}"),
+                   F.min(F.when(F.col("_tm_upto") > F.ceil(at), F.col("_tm_v"))).alias(f"_tm_hi{i}")]
+    found = placed.groupBy(*by).agg(F.coalesce(F.max("_tm_n"), F.lit(0)).alias("n"), *around)
+    quantiles = []
+    for i, name in enumerate(names):
+        at, lo, hi = position(probs[i], "n"), F.col(f"_tm_lo{i}"), F.col(f"_tm_hi{i}")
+        between = (F.ceil(at) - at) * lo + (at - F.floor(at)) * hi
+        quantiles.append(F.when(lo == hi, lo).otherwise(between).alias(name))
+    return found.select(*by, "n", *quantiles)
 
 
 def running_totals(df: DataFrame, bucket: str, order: Sequence[Column], sums: dict[str, Column],
