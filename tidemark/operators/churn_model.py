@@ -9,10 +9,11 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
-from pyspark.ml.feature import Imputer, VectorAssembler
+from pyspark.ml.classification import (LogisticRegression, LogisticRegressionModel, RandomForestClassificationModel,
+                                       RandomForestClassifier)
+from pyspark.ml.feature import Imputer, ImputerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.numeric import safe_div
@@ -118,6 +119,17 @@ class ChurnModels:
         self.imputer.write().overwrite().save(f"{path}/imputer")
         self.logistic.write().overwrite().save(f"{path}/logistic")
         self.forest.write().overwrite().save(f"{path}/forest")
+        scaling = SparkSession.active().createDataFrame([(x, self.means[x], self.scales[x]) for x in FEATURES],
+                                                        "feature string, mean double, scale double")
+        scaling.write.mode("overwrite").parquet(f"{path}/scaling")
+
+    @classmethod
+    def load(cls, path: str) -> ChurnModels:
+        """Models saved by :meth:`save`; they give the same scores."""
+        scaling = SparkSession.active().read.parquet(f"{path}/scaling").collect()  # one row per feature
+        return cls(ImputerModel.load(f"{path}/imputer"), {r.feature: r["mean"] for r in scaling},
+                   {r.feature: r["scale"] for r in scaling}, LogisticRegressionModel.load(f"{path}/logistic"),
+                   RandomForestClassificationModel.load(f"{path}/forest"))
 
 
 def _class_weights(train: DataFrame) -> DataFrame:

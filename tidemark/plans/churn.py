@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import churn_model as cm
 from tidemark.operators import rfm
-from tidemark.plans.common import AS_OF, load, out_path, write_table
+from tidemark.plans.common import AS_OF, load, out_path, output_folder, write_and_read, write_table
 from tidemark.session import scratch_dir
 
 
@@ -40,21 +40,22 @@ def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return cm.class_balance(feats, cm.stratified_split(feats))
 
 
-def _fit_and_score(spark: SparkSession, data_dir: str, out_dir: str | None = None):
+def _fit_and_score(spark: SparkSession, data_dir: str):
     _, _, train, test = _split_tables(spark, data_dir)
     models = cm.fit_churn_models(train)
     # every evaluation runs several passes over the scores; score the 300 trees once
     scored = cm.score_models(models, test).persist()
-    if out_dir:
-        models.save(out_path(out_dir, "churn_models"))
-        write_table(scored, out_path(out_dir, "churn_scores"))
-        scored = spark.read.parquet(out_path(out_dir, "churn_scores"))
     return models, scored
 
 
 def churn_model_training(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Fit both classifiers on the training split and score the test split."""
-    return _fit_and_score(spark, data_dir, out_dir)[1]
+    """Fit both classifiers on the training split, score the test split, and save models and scores."""
+    models, scored = _fit_and_score(spark, data_dir)
+    out_dir = output_folder(spark, out_dir, "churn-models")
+    models.save(out_path(out_dir, "churn_models"))
+    written = write_and_read(scored, out_path(out_dir, "churn_scores"))
+    scored.unpersist()
+    return written
 
 
 def cross_validated_auc(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
@@ -88,23 +89,23 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cm.roc_auc(churn_model_training(spark, data_dir))
+    return cm.roc_auc(_fit_and_score(spark, data_dir)[1])
 
 
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cm.roc_curve(churn_model_training(spark, data_dir))
+    return cm.roc_curve(_fit_and_score(spark, data_dir)[1])
 
 
 def precision_lift_at_k(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cm.precision_lift_at_k(churn_model_training(spark, data_dir))
+    return cm.precision_lift_at_k(_fit_and_score(spark, data_dir)[1])
 
 
 def churn_campaign_roi(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cm.campaign_roi(cm.precision_lift_at_k(churn_model_training(spark, data_dir)))
+    return cm.campaign_roi(cm.precision_lift_at_k(_fit_and_score(spark, data_dir)[1]))
 
 
 def confusion_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cm.confusion_report(churn_model_training(spark, data_dir))
+    return cm.confusion_report(_fit_and_score(spark, data_dir)[1])
 
 
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidemark.session import scratch_dir
 from tidemark.sources.tables import read_table
 
 # Report date of the product analyses: windows end just before it.
@@ -25,5 +26,15 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     w.save(path)
 
 
+def write_and_read(df: DataFrame, path: str) -> DataFrame:
+    write_table(df, path)
+    return df.sparkSession.read.parquet(path)
+
+
+def output_folder(spark: SparkSession, out_dir: str | None, label: str) -> str:
+    """``out_dir``, or a fresh folder under the session's checkpoint folder."""
+    return out_dir or scratch_dir(spark, label)
+
+
 def out_path(out_dir: str, name: str) -> str:
     return f"{out_dir.rstrip('/')}/{name}"

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators import cox
-from tidemark.plans.common import load, out_path, write_table
+from tidemark.plans.common import load, out_path, output_folder, write_table
 from tidemark.plans.survival import _lifetimes
 
 
@@ -14,11 +14,11 @@ def _fit(spark: SparkSession, data_dir: str) -> cox.CoxFit:
 
 
 def cox_retention_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Hazard ratios of the ridge Cox model; saves coefficients and baseline hazard with ``out_dir``."""
+    """Hazard ratios of the ridge Cox model; saves its coefficients and baseline hazard."""
     fit = _fit(spark, data_dir)
-    if out_dir:
-        write_table(cox.coefficient_table(fit, spark), out_path(out_dir, "cox_coefficients"))
-        write_table(fit.baseline, out_path(out_dir, "cox_baseline_hazard"))
+    out_dir = output_folder(spark, out_dir, "cox")
+    write_table(cox.coefficient_table(fit, spark), out_path(out_dir, "cox_coefficients"))
+    write_table(fit.baseline, out_path(out_dir, "cox_baseline_hazard"))
     return cox.hazard_ratios(fit, spark)
 
 

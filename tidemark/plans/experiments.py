@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators import experiment
-from tidemark.plans.common import load, out_path, write_table
+from tidemark.plans.common import load, out_path, output_folder, write_and_read
 
 
 def _assigned(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,10 +17,7 @@ def ab_test_readout(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """Per experiment: SRM, MDE, z-test on 7-day activation and business impact."""
     (experiments,) = load(spark, data_dir, "experiments")
     readout = experiment.ab_test_readout(_assigned(spark, data_dir), experiments)
-    if out_dir:
-        write_table(readout, out_path(out_dir, "ab_test_readout"))
-        return spark.read.parquet(out_path(out_dir, "ab_test_readout"))
-    return readout
+    return write_and_read(readout, out_path(output_folder(spark, out_dir, "ab-test"), "ab_test_readout"))
 
 
 def ab_summary(spark: SparkSession, data_dir: str) -> DataFrame:

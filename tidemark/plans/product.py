@@ -7,24 +7,20 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators import activity, cohort, funnel, revenue, rfm
-from tidemark.plans.common import AS_OF, load, out_path, write_table
+from tidemark.plans.common import AS_OF, load, out_path, output_folder, write_and_read, write_table
 
 
 def activation_funnel(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                       as_of: dt.date = AS_OF) -> DataFrame:
     """Five-step activation funnel of users registered in the last 180 days.
 
-    Writes the per-user flag table and the report when ``out_dir`` is given.
+    Writes the per-user flag table and the report.
     """
     users, events, payments = load(spark, data_dir, "app_users", "product_events", "payments")
     flags = funnel.funnel_user_flags(users, events, payments, as_of)
-    if out_dir:
-        write_table(flags, out_path(out_dir, "funnel_user_flags"))
-        flags = spark.read.parquet(out_path(out_dir, "funnel_user_flags"))
-        report = funnel.funnel_conversion(flags)
-        write_table(report, out_path(out_dir, "activation_funnel"))
-        return spark.read.parquet(out_path(out_dir, "activation_funnel"))
-    return funnel.funnel_conversion(flags)
+    out_dir = output_folder(spark, out_dir, "activation-funnel")
+    flags = write_and_read(flags, out_path(out_dir, "funnel_user_flags"))
+    return write_and_read(funnel.funnel_conversion(flags), out_path(out_dir, "activation_funnel"))
 
 
 def funnel_by_country(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
@@ -35,12 +31,11 @@ def funnel_by_country(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF
 
 def cohort_retention_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                             as_of: dt.date = AS_OF) -> DataFrame:
-    """Share of each monthly payment cohort of the last year paying in months 0..6."""
+    """Share of each monthly payment cohort of the last year paying in months 0..6; writes each user's cohort."""
     (payments,) = load(spark, data_dir, "payments")
     keep: list = []
     matrix = cohort.retention_matrix(payments, as_of, months=12, max_offset=6, cohorts_out=keep)
-    if out_dir:
-        write_table(keep[0], out_path(out_dir, "user_cohorts"))
+    write_table(keep[0], out_path(output_folder(spark, out_dir, "cohorts"), "user_cohorts"))
     return matrix
 
 
@@ -58,13 +53,10 @@ def rfm_user_segments(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF
 
 def rfm_segmentation(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                      as_of: dt.date = AS_OF) -> DataFrame:
-    """Size, behaviour and revenue share of each RFM segment."""
+    """Size, behaviour and revenue share of each RFM segment, also written as a table."""
     (payments,) = load(spark, data_dir, "payments")
     report = rfm.rfm_summary(rfm.rfm_user_segments(payments, as_of))
-    if out_dir:
-        write_table(report, out_path(out_dir, "rfm_segmentation"))
-        return spark.read.parquet(out_path(out_dir, "rfm_segmentation"))
-    return report
+    return write_and_read(report, out_path(output_folder(spark, out_dir, "rfm"), "rfm_segmentation"))
 
 
 def rfm_crm_export(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -76,8 +68,7 @@ def rfm_crm_export(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """
     payments, users = load(spark, data_dir, "payments", "app_users")
     export = rfm.rfm_crm_export(rfm.rfm_user_segments(payments, as_of), users)
-    if out_dir:
-        export.write.mode("overwrite").parquet(out_path(out_dir, "rfm_crm_export"))
+    write_table(export, out_path(output_folder(spark, out_dir, "crm-export"), "rfm_crm_export"))
     return export
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators import audit, cleaning, support
-from tidemark.plans.common import load, out_path, write_table
+from tidemark.plans.common import load, out_path, output_folder, write_and_read, write_table
 
 RAW = ("subscribers", "support_tickets", "churn_log", "error_log")
 
@@ -18,15 +18,14 @@ def _cleaned(spark: SparkSession, data_dir: str, with_ledger: bool = False) -> c
 def support_cleaning(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean the four sheets in the fixed order and report the rows removed per step.
 
-    With ``out_dir`` the three cleaned tables and the ledger are written.
+    Writes the three cleaned tables and the ledger.
     """
     c = _cleaned(spark, data_dir, with_ledger=True)
-    if out_dir:
-        for name, df in (("clean_subscribers", c.subscribers), ("clean_support_tickets", c.tickets),
-                         ("clean_churn_log", c.churn), ("cleaning_ledger", c.ledger)):
-            write_table(df, out_path(out_dir, name))
-        return spark.read.parquet(out_path(out_dir, "cleaning_ledger"))
-    return c.ledger
+    out_dir = output_folder(spark, out_dir, "support-cleaning")
+    for name, df in (("clean_subscribers", c.subscribers), ("clean_support_tickets", c.tickets),
+                     ("clean_churn_log", c.churn)):
+        write_table(df, out_path(out_dir, name))
+    return write_and_read(c.ledger, out_path(out_dir, "cleaning_ledger"))
 
 
 def clean_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,23 +57,18 @@ def client_fcr(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fcr_churn_hypothesis(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Verdict row; with ``out_dir`` the cleaning runs and is written first."""
-    if out_dir:
-        support_cleaning(spark, data_dir, out_dir)
-        subs = spark.read.parquet(out_path(out_dir, "clean_subscribers"))
-        tickets = spark.read.parquet(out_path(out_dir, "clean_support_tickets"))
-        churn = spark.read.parquet(out_path(out_dir, "clean_churn_log"))
-    else:
-        c = _cleaned(spark, data_dir)
-        subs, tickets, churn = c.subscribers, c.tickets, c.churn
-    # seven statistics and the rank passes of Mann-Whitney read these; clean and aggregate them once
-    tickets = tickets.persist()
+    """Verdict row, also written; the cleaning runs first and its tables are what the tests read."""
+    out_dir = output_folder(spark, out_dir, "fcr-churn")
+    support_cleaning(spark, data_dir, out_dir)
+    subs = spark.read.parquet(out_path(out_dir, "clean_subscribers"))
+    tickets = spark.read.parquet(out_path(out_dir, "clean_support_tickets"))
+    churn = spark.read.parquet(out_path(out_dir, "clean_churn_log"))
+    # seven statistics and the rank passes of Mann-Whitney read this; aggregate it once
     cf = support.client_fcr(tickets, subs, churn).persist()
     verdict = support.fcr_churn_hypothesis(tickets, subs, churn, cf)
-    if out_dir:
-        write_table(verdict, out_path(out_dir, "fcr_churn_verdict"))
-        return spark.read.parquet(out_path(out_dir, "fcr_churn_verdict"))
-    return verdict
+    written = write_and_read(verdict, out_path(out_dir, "fcr_churn_verdict"))
+    cf.unpersist()
+    return written
 
 
 def churn_by_fcr_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
