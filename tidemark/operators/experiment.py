@@ -207,19 +207,37 @@ def bootstrap_difference(nc: int, xc: int, nt: int, xt: int, probs=(0.025, 0.975
     return out, min(1.0, cdf(0.0))
 
 
-def ab_bootstrap(assigned: DataFrame, n_boot: int = 10000) -> DataFrame:
+def bootstrap_replicates(nc: int, xc: int, nt: int, xt: int, n_boot: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """Successes of ``n_boot`` resamples of the control and of the treatment arm.
+
+    Each is drawn from Binomial(n, observed rate) by its inverse.  The draws are
+    stratified: the pairs of uniform numbers are spread evenly over the unit
+    square and shifted by the seed, which steadies the shares taken from them.
+    """
+    shift_c, shift_t = np.random.default_rng(seed).random(2)
+    i = np.arange(n_boot)
+    drawn = []
+    for n, x, u in ((nc, xc, (i * (5 ** 0.5 - 1) / 2 + shift_c) % 1.0), (nt, xt, (i + shift_t) / n_boot)):
+        low, pmf = _binomial_pmf(n, x / n)
+        upto = np.cumsum(pmf)
+        drawn.append(low + np.minimum(np.searchsorted(upto / upto[-1], u), len(pmf) - 1))
+    return drawn[0], drawn[1]
+
+
+def ab_bootstrap(assigned: DataFrame, n_boot: int = 10000, seed: int = 42) -> DataFrame:
     """Bootstrap interval and one-sided p for the treatment-minus-control activation rate.
 
-    Counts per arm are aggregated on Spark; the resampling distribution of
-    each experiment is then evaluated in a grouped pandas function over its
-    two count rows.
+    Counts per arm are aggregated on Spark; the replicates of each experiment
+    are then drawn in a grouped pandas function over its two count rows.
     """
     counts = arm_counts(assigned)
 
     def one(pdf: pd.DataFrame) -> pd.DataFrame:
         r = pdf.iloc[0]
         nc, nt, xc, xt = int(r.nc), int(r.nt), int(r.xc), int(r.xt)
-        (lo, hi), p = bootstrap_difference(nc, xc, nt, xt)
+        control, treatment = bootstrap_replicates(nc, xc, nt, xt, n_boot, seed + int(r.experiment_id))
+        lo, hi = np.quantile(treatment / nt - control / nc, (0.025, 0.975))
+        p = float(np.mean(treatment * nc <= control * nt))
         return pd.DataFrame({"experiment_id": [int(r.experiment_id)], "observed_diff": [xt / nt - xc / nc],
                              "ci_low": [lo], "ci_high": [hi], "p_one_sided": [p], "n_boot": [n_boot]})
 
