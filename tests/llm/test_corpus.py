@@ -88,6 +88,13 @@ def test_repeated_lines_stay_in_the_newest_document(docs, empty):
     assert line_dedup.drop_repeated_lines(empty).count() == 0
 
 
+@pytest.mark.parametrize("shared_id", [None, 3])
+def test_texts_with_one_id_lose_only_their_own_repeated_lines(spark, shared_id):
+    rows = [(i, LONG) for i in range(10, 16)] + [(shared_id, f"{LONG}\nfirst"), (shared_id, f"second\n{LONG}\nthird")]
+    found = line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    assert sorted(r.text for r in found.collect() if r.doc_id == shared_id) == ["first", "second\nthird"]
+
+
 def test_fingerprints_of_edited_texts(docs, empty):
     found = {r.doc_id: r for r in merkle.compare_with_edits(docs).collect()}
     assert found[0].fingerprint == found[1].fingerprint and found[0].near_next == 1.0

@@ -29,11 +29,12 @@ _WHITE = " \t\n\x0b\f\r"
 
 
 def long_lines(documents: DataFrame, least_characters: int = LEAST_CHARACTERS) -> DataFrame:
-    """doc_id, place and two hashes of every line whose key is long enough."""
-    lines = documents.select("doc_id", F.posexplode(F.split(whole_text(), "\n", -1)).alias("place", "line"))
-    keys = lines.select("doc_id", "place", ascii_lower(F.btrim("line", F.lit(_WHITE))).alias("key"))
+    """doc_id, text_key (a hash of the text), place and two hashes of every line whose key is long enough."""
+    texts = documents.select("doc_id", "text", F.xxhash64(whole_text()).alias("text_key"))
+    lines = texts.select("doc_id", "text_key", F.posexplode(F.split(whole_text(), "\n", -1)).alias("place", "line"))
+    keys = lines.select("doc_id", "text_key", "place", ascii_lower(F.btrim("line", F.lit(_WHITE))).alias("key"))
     return keys.filter(F.char_length("key") >= least_characters).select(
-        "doc_id", "place", F.xxhash64("key").alias("h1"), F.xxhash64(F.lit(1), "key").alias("h2"))
+        "doc_id", "text_key", "place", F.xxhash64("key").alias("h1"), F.xxhash64(F.lit(1), "key").alias("h2"))
 
 
 class LineRuns:
@@ -80,7 +81,7 @@ class LineRuns:
 
 def dropped_lines(documents: DataFrame, least_characters: int = LEAST_CHARACTERS, least_documents: int = LEAST_DOCUMENTS,
                   batches: int = BATCHES) -> DataFrame:
-    """doc_id and the places of its lines that go."""
+    """doc_id, text_key and the places of the text's lines that go."""
     spark = documents.sparkSession
     checkpoint_root(spark)
     lines = long_lines(documents, least_characters).checkpoint()
@@ -91,7 +92,7 @@ def dropped_lines(documents: DataFrame, least_characters: int = LEAST_CHARACTERS
         runs.add(lines.filter(place == number))
     repeated = runs.repeated(least_documents).withColumnsRenamed({"h1": "_h1", "h2": "_h2"})
     found = lines.join(repeated, (F.col("h1") == F.col("_h1")) & (F.col("h2") == F.col("_h2"))).filter("not doc_id <=> newest")
-    return found.groupBy("doc_id").agg(F.collect_set("place").alias("places"))
+    return found.groupBy("doc_id", "text_key").agg(F.collect_set("place").alias("places"))
 
 
 def drop_repeated_lines(documents: DataFrame, **options) -> DataFrame:
@@ -100,11 +101,12 @@ def drop_repeated_lines(documents: DataFrame, **options) -> DataFrame:
     A line is compared without white space at its ends and with A-Z in lower
     case.  If its key is long and enough documents hold it, all its lines go
     except those of the largest doc_id.  Null and empty texts are one empty
-    line.  Rows that repeat a doc_id count as one document, and lines at the places
-    that go are dropped from each; lines of a null doc_id count as one document older than all.
+    line.  Rows that repeat a doc_id count as one document, and each loses only
+    its own repeated lines; lines of a null doc_id count as one document older than all.
     """
     dropped = dropped_lines(documents, **options).withColumnRenamed("doc_id", "_id")
-    joined = documents.select("doc_id", "text").join(dropped, F.col("doc_id").eqNullSafe(F.col("_id")), "left").drop("_id")
+    of_row = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64(whole_text()) == F.col("text_key"))
+    joined = documents.select("doc_id", "text").join(dropped, of_row, "left").drop("_id", "text_key")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
