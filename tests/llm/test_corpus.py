@@ -75,6 +75,12 @@ def test_exact_groups_keep_the_largest_id(docs):
     assert found[0] == found[1][:2] + (False,) == (1, 2, False) and found[2] == (3, 2, False) and found[5] == (5, 1, True)
 
 
+def test_one_row_stays_of_each_text_that_repeats_under_one_id(spark):
+    rows = [(None, "one"), (None, "one"), (None, "two"), (None, "two"), (4, "three"), (4, "three"), (4, "four"), (4, "four")]
+    found = exact_dedup.drop_repeats(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    assert sorted(r.text for r in found.collect()) == ["four", "one", "three", "two"]
+
+
 def test_similar_groups(docs, empty):
     found = {r.doc_id: r for r in jaccard_join.similar_groups(docs).collect()}
     assert [found[i].component_id for i in range(9)] == [0, 1, 2, 2, 4, 5, 5, 5, 8]

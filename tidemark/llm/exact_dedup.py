@@ -178,4 +178,5 @@ def drop_repeats(documents: DataFrame, bucket_keys: int = BUCKET_KEYS) -> DataFr
         F.col("doc_id").alias("_kept_id"), F.unhex("text_sha256").alias("_kept_digest"), "repeated").distinct().checkpoint()
     of_row = F.col("doc_id").eqNullSafe(F.col("_kept_id")) & (text_digest() == F.col("_kept_digest"))
     once = documents.join(kept.filter(~F.col("repeated")), of_row, "left_semi")
-    return once.unionByName(documents.join(kept.filter("repeated"), of_row, "left_semi").dropDuplicates(["doc_id"]))
+    repeats = documents.join(kept.filter("repeated"), of_row, "left_semi").withColumn("_digest", text_digest())
+    return once.unionByName(repeats.dropDuplicates(["doc_id", "_digest"]).drop("_digest"))
