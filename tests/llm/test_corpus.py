@@ -127,6 +127,14 @@ def test_mix_and_shards(docs, empty):
     assert mixing.mix_sources(empty).count() == 0
 
 
+@pytest.mark.parametrize("shared_id", [None, 3])
+def test_mix_keeps_its_targets_when_documents_share_an_id(spark, shared_id):
+    rows = [(shared_id, f"four words in {i}", f"s{i % 3}") for i in range(60)]
+    taken = mixing.take_mix(spark.createDataFrame(rows, "doc_id bigint, text string, source string"))
+    # 80 words a source; the targets are 160, 67 and 133 words
+    assert {r.source: r["count"] for r in taken.groupBy("source").count().collect()} == {"s0": 40, "s1": 17, "s2": 34}
+
+
 def test_toxicity_of_planted_insults(spark):
     rows = [(i, f"plain words number {i} are here" + (" you stupid1 numbskull" if i % 4 == 0 else ""), i % 4 == 0) for i in range(200)]
     made = spark.createDataFrame(rows, "doc_id bigint, text string, bad boolean")

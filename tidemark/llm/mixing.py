@@ -1,10 +1,10 @@
 """Mix sources to target weights, by words.
 
-Every document gets a random key from a hash of its id.  Within a source the
+Every document gets a random key from a hash of its id and text.  Within a source the
 documents are ordered by key, running word counts are taken over ranges of
 keys, and the source is cut where its budget ends.  A budget above the size of
-its source takes whole passes over it first.  The keys depend on the ids alone,
-so a rerun takes the same documents.
+its source takes whole passes over it first.  The keys depend on ids and texts
+alone, so a rerun takes the same documents.
 """
 
 from __future__ import annotations
@@ -60,9 +60,16 @@ def mix_sources(documents: DataFrame, weights: Sequence[float] = WEIGHTS, share:
     Null and empty texts have size 0 and nothing is taken of them; a null
     source is a source like any other; repeated rows count each.
     """
+    return _mixed(documents, weights, share, most_passes, key_ranges).drop("source", "text_key")
+
+
+def _mixed(documents: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = SHARE,
+           most_passes: float = MOST_PASSES, key_ranges: int = KEY_RANGES) -> DataFrame:
+    """What :func:`mix_sources` returns, with source and text_key (a hash of the text)."""
     checkpoint_root(documents.sparkSession)
-    sizes = documents.select("doc_id", "source", F.regexp_count(whole_text(), F.lit(WORD)).cast("long").alias("size"),
-                             F.xxhash64("doc_id", F.lit("mix")).alias("key")).checkpoint()
+    sizes = (documents.select("doc_id", "source", F.regexp_count(whole_text(), F.lit(WORD)).cast("long").alias("size"),
+                              F.xxhash64(whole_text()).alias("text_key"))
+             .withColumn("key", F.xxhash64("doc_id", "text_key", F.lit("mix"))).checkpoint())
     span = 2**64 // key_ranges
     sizes = sizes.withColumn("range", F.floor(F.col("key").cast("decimal(20,0)") / span).cast("int"))
     upto = running_totals(sizes, "range", ["key", "doc_id", "size"], {"upto": F.col("size")}, by=["source"])
@@ -71,7 +78,7 @@ def mix_sources(documents: DataFrame, weights: Sequence[float] = WEIGHTS, share:
     passes = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     rest = F.round(F.col("target") - passes * F.col("source_size"))
     last = F.greatest(F.lit(0), F.least(F.col("size"), rest - (F.col("upto") - F.col("size"))))
-    return mixed.select("doc_id", "size", "source_size", F.col("target").cast("double").alias("target"),
+    return mixed.select("doc_id", "source", "text_key", "size", "source_size", F.col("target").cast("double").alias("target"),
                         (passes * F.col("size") + last).cast("long").alias("taken"))
 
 
@@ -79,9 +86,12 @@ def take_mix(documents: DataFrame, **options) -> DataFrame:
     """The documents of the mix with all their columns, one row for each time that one is taken.
 
     Documents stay whole: the one in which a budget ends is taken in full.
-    Rows that repeat an id count as one document.
+    Rows that repeat id, source and text are all taken as often as the one taken most.
     """
-    times = (mix_sources(documents, **options).groupBy("doc_id").agg(F.max("taken").alias("taken"), F.max("size").alias("size"))
-             .filter("taken > 0").select(F.col("doc_id").alias("_id"), F.ceil(F.col("taken") / F.col("size")).cast("int").alias("_times")))
-    taken = documents.join(times, F.col("doc_id").eqNullSafe(F.col("_id")))
-    return taken.withColumn("_pass", F.explode(F.sequence(F.lit(1), F.col("_times")))).drop("_id", "_times", "_pass")
+    times = (_mixed(documents, **options).filter("taken > 0").groupBy("doc_id", "source", "text_key")
+             .agg(F.max(F.ceil(F.col("taken") / F.col("size"))).cast("int").alias("_times"))
+             .withColumnsRenamed({"doc_id": "_id", "source": "_source", "text_key": "_key"}))
+    of_row = (F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("source").eqNullSafe(F.col("_source"))
+              & (F.xxhash64(whole_text()) == F.col("_key")))
+    taken = documents.join(times, of_row).withColumn("_pass", F.explode(F.sequence(F.lit(1), F.col("_times"))))
+    return taken.drop("_id", "_source", "_key", "_times", "_pass")
