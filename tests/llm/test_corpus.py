@@ -142,3 +142,10 @@ def test_toxicity_of_planted_insults(spark):
     scored = toxicity.score_toxicity(made, labels, F.col("doc_id") < 150, keep=["doc_id", "bad"]).collect()
     assert all(r.predicted == int(r.bad) for r in scored)
     assert toxicity.score_toxicity(made, labels.limit(0), F.lit(True)).filter("score = 0").count() == 200
+
+
+def test_short_insults_enter_the_lexicon(spark):
+    rows = [(f"number {i} is an " + ("oaf" if i % 2 else "elm"), i % 2) for i in range(40)]
+    lexicon = toxicity.learn_lexicon(spark.createDataFrame(rows, "text string, toxic int"))
+    assert set(lexicon) == {"oaf"}
+    assert toxicity.features("you oaf", lexicon)[0] == 0.5 and toxicity.features("you elm", lexicon)[0] == 0

@@ -1,7 +1,7 @@
 """Toxicity scores from boosted trees over a few dense features.
 
-A lexicon of insults is learned from labelled texts: beginnings of words that
-toxic texts have far more often than others.  The trees see how dense such
+A lexicon of insults is learned from labelled texts: beginnings of words, and
+whole short words, that toxic texts have far more often than others.  The trees see how dense such
 words are, how close they stand to words that address the reader, and how much
 the text shouts or disguises its words.  Isotonic regression on rows that
 neither lexicon nor trees have seen turns the trees' margin into a probability.
@@ -31,6 +31,8 @@ TRAINING_ROWS = 20_000
 LEXICON_TEXTS, LEXICON_ODDS = 3, 2.0
 LEXICON_SIZE = 5_000
 STEMS = (4, 6)
+# words from here on, but below the shortest beginning, are known as a whole
+SHORTEST_WORD = 2
 NEAR_WORDS = 5
 # words that address the reader, in English, German, French and Spanish
 SECOND_PERSON = frozenset("you your yours yourself u ur du dich dir dein deine ihr euch tu toi te ton ta tes vous votre "
@@ -45,8 +47,8 @@ _INSIDE = re.compile(r"[^\W\d_][\d@$*#_-]+[^\W\d_]|([^\W\d_])\1\1")
 
 
 def stems(word: str) -> set[str]:
-    """The beginnings of a lower-case word that the lexicon knows words by."""
-    return {word[:n] for n in STEMS} if len(word) >= STEMS[0] else set()
+    """The beginnings of a lower-case word that the lexicon knows words by; a short word is its own."""
+    return {word[:n] for n in STEMS} if len(word) >= SHORTEST_WORD else set()
 
 
 def plain_words(text: str) -> list[str]:
@@ -65,8 +67,10 @@ def features(text: str, lexicon: dict[str, float]) -> list[float]:
         if word in SECOND_PERSON:
             addressed += sum(place - x <= NEAR_WORDS for x in waiting)
             waiting, last = [], place
-        elif len(word) >= STEMS[0]:
-            found = max(lexicon.get(word[:4], 0.0), lexicon.get(word[:6], 0.0))
+        elif len(word) >= SHORTEST_WORD:
+            found = lexicon.get(word[:4], 0.0)
+            if len(word) > 4:
+                found = max(found, lexicon.get(word[:6], 0.0))
             if found:
                 hits, weight, strongest = hits + 1, weight + found, max(strongest, found)
                 if place - last <= NEAR_WORDS:
