@@ -111,6 +111,20 @@ def test_fingerprints_of_edited_texts(docs, empty):
     assert merkle.compare_with_edits(empty).count() == 0
 
 
+def test_ranges_stay_small_with_an_outlying_id_and_without_ids(spark, monkeypatch):
+    monkeypatch.setattr(merkle, "RANGE_DOCUMENTS", 10)
+    ids = [None] * 300 + list(range(699)) + [2**62]
+    rows = spark.createDataFrame([(x, f"text {i}") for i, x in enumerate(ids)], "doc_id bigint, text string")
+    sizes, ranged = [], merkle.range_number
+    monkeypatch.setattr(merkle, "range_number", lambda *a: sizes.append(ranged(*a)) or sizes[0])
+    found = merkle.with_next_text(rows).collect()
+    assert sorted(r.next_text for r in found) == sorted(r.text for r in found)
+    follows = {r.text: r.next_text for r in found}
+    assert all(follows[f"text {i}"] == f"text {i + 1}" for i in range(300, 999))
+    keyed = rows.withColumns({"key": F.coalesce("doc_id", F.lit(-2**63)), "mark": F.xxhash64("text")})
+    assert keyed.groupBy(sizes[0]).count().agg(F.max("count")).first()[0] < 40
+
+
 def test_language_model_counts(docs):
     found = {r.doc_id: r for r in language_model.score_texts(docs, F.col("doc_id") != 2, F.col("doc_id") == 3).collect()}
     assert found[2].n_tokens == 3 and found[2].n_known == 3 and found[0].n_tokens == 1

@@ -9,6 +9,8 @@ tell how much two texts have in common.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +20,8 @@ from tidemark.llm.text import whole_text
 PHRASE_END = r"[.,;:!?]+[ \t]+|\n"
 # documents that one task puts in order
 RANGE_DOCUMENTS = 4096
+# bounds of ranges that are looked through at once
+CUT_BLOCK = 64
 
 
 def sections(text: Column) -> Column:
@@ -61,23 +65,45 @@ def edited_paragraphs(tree_a: Column, tree_b: Column) -> Column:
     return F.flatten(F.transform(tree_b, of_section))
 
 
+def _count_cuts(cuts: list[int], below: Callable[[Column], Column]) -> Column:
+    """How many of the sorted cuts are below a value; looks through the last of each block, then through one block."""
+    blocks = [cuts[x:x + CUT_BLOCK] for x in range(0, len(cuts), CUT_BLOCK)]
+    longs = lambda values: F.array(*[F.lit(x) for x in values]).cast("array<bigint>")
+    full = F.size(F.filter(longs([x[-1] for x in blocks]), below))
+    return full * CUT_BLOCK + F.coalesce(F.size(F.filter(F.get(F.array(*map(longs, blocks)), full), below)), F.lit(0))
+
+
+def range_number(cuts: list[int], key: Column, mark: Column) -> Column:
+    """The range of a row in the order of key and mark, a 64-bit hash.
+
+    A key that several cuts fall on is spread over as many ranges by its marks.
+    """
+    if not cuts:
+        return F.lit(0).cast("long")
+    lower, upto = _count_cuts(cuts, lambda x: x < key), _count_cuts(cuts, lambda x: x <= key)
+    return lower + F.shiftright((F.shiftright(mark, 32) + F.lit(2**31)) * (upto - lower + 1), 32)
+
+
 def with_next_text(documents: DataFrame) -> DataFrame:
     """doc_id, text and, as next_text, the text of the document with the next doc_id; the first follows the last.
 
-    Documents are put in order within ranges of ids.  The first document of
+    Documents are put in order within ranges of about RANGE_DOCUMENTS.  The
+    ranges follow the distribution of ids, and rows that share an id, or have
+    none, are spread over several by a hash of the text.  The first document of
     each range is also laid at the end of the range before it.
     """
-    rows = documents.select("doc_id", whole_text().alias("text"))
-    least, most, count = documents.agg(F.min("doc_id"), F.max("doc_id"), F.count(F.lit(1))).first()
-    width = max(1, -(-((most or 0) - (least or 0) + 1) // max(1, -(-count // RANGE_DOCUMENTS))))
-    rows = rows.withColumn("range", F.coalesce(F.floor((F.col("doc_id") - F.lit(least or 0)) / width), F.lit(0)).cast("long"))
-    place = F.struct(F.col("doc_id").isNotNull(), "doc_id", F.xxhash64("text"))
-    firsts = rows.groupBy("range").agg(F.min_by(F.struct("doc_id", "text"), place).alias("first"))
+    rows = documents.select("doc_id", whole_text().alias("text")).withColumns(
+        {"key": F.coalesce("doc_id", F.lit(-2**63)), "mark": F.xxhash64("text")})
+    parts = -(-documents.count() // RANGE_DOCUMENTS)
+    shares = [x / parts for x in range(1, parts)]
+    cuts = rows.agg(F.percentile_approx("key", shares, max(10_000, 10 * parts))).first()[0] if shares else []
+    rows = rows.withColumn("range", range_number(cuts or [], F.col("key"), F.col("mark")))
+    firsts = rows.groupBy("range").agg(F.min_by(F.struct("doc_id", "text", "key", "mark"), F.struct("key", "mark")).alias("first"))
     order = Window.orderBy("range")
     before = (rows.select("range").distinct()
               .withColumn("before", F.coalesce(F.lag("range").over(order), F.max("range").over(Window.partitionBy()))))
-    ends = firsts.join(before, "range").select("first.doc_id", "first.text", F.col("before").alias("range"), F.lit(True).alias("end"))
-    line = Window.partitionBy("range").orderBy("end", F.col("doc_id").asc_nulls_first(), F.xxhash64("text"))
+    ends = firsts.join(before, "range").select("first.*", F.col("before").alias("range"), F.lit(True).alias("end"))
+    line = Window.partitionBy("range").orderBy("end", "key", "mark")
     both = rows.withColumn("end", F.lit(False)).unionByName(ends)
     return both.withColumn("next_text", F.lead("text").over(line)).filter(~F.col("end")).select("doc_id", "text", "next_text")
 
