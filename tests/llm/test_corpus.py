@@ -111,6 +111,19 @@ def test_fingerprints_of_edited_texts(docs, empty):
     assert merkle.compare_with_edits(empty).count() == 0
 
 
+def test_two_fingerprints_locate_an_edit(spark):
+    rows = spark.createDataFrame([("a\nb. c\n\nd", "a\nb. x\n\nd")], "one string, other string")
+    prints = rows.select(*[merkle.fingerprint(merkle.sections(F.col(x))).alias(x) for x in rows.columns])
+    found = prints.select(merkle.edited_paragraphs(merkle.branches(F.col("one")), merkle.branches(F.col("other")))).first()[0]
+    assert [tuple(x) for x in found] == [(0, 1)]
+
+
+def test_half_edited_text_without_stops_stays_alike(spark):
+    rows = [(1, " ".join(f"one{i}" for i in range(200))), (2, " ".join(f"two{i}" for i in range(200))), (3, "\n"), (4, "")]
+    found = {r.doc_id: r for r in merkle.compare_with_edits(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert 0.2 < found[1].near_edited < 0.5 and found[1].near_next == 0 and found[3].near_next == 0
+
+
 def test_ranges_stay_small_with_an_outlying_id_and_without_ids(spark, monkeypatch):
     monkeypatch.setattr(merkle, "RANGE_DOCUMENTS", 10)
     ids = [None] * 300 + list(range(699)) + [2**62]

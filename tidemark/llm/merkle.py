@@ -1,10 +1,11 @@
 """Fingerprints of documents as Merkle trees.
 
-A text is a list of sections, parted by blank lines, and a section is a list of
-paragraphs, one per line.  A node's hash is made of the hashes below it, so
-equal roots mean equal texts, and where roots differ, the branches that differ
-lead to the edited paragraphs.  Below the paragraphs, short marks of phrases
-tell how much two texts have in common.
+A text is a list of sections, parted by blank lines, a section is a list of
+paragraphs, one per line, and a paragraph is a list of phrases.  A node's hash
+is made of the hashes below it, so equal roots mean equal texts, and where
+roots differ, the branches that differ lead to the edited paragraphs.  A
+fingerprint holds the whole tree with shortened hashes, so two fingerprints are
+enough to find an edit and to tell how much two texts have in common.
 """
 
 from __future__ import annotations
@@ -16,8 +17,10 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.text import whole_text
 
-# phrases end at a stop and a blank, or with the line
-PHRASE_END = r"[.,;:!?]+[ \t]+|\n"
+# a phrase ends after a stop and a blank, or after 64 characters
+PHRASE = r"(?s).{0,62}?[.,;:!?][ \t]|.{1,64}"
+# hexadecimal digits that a fingerprint keeps of the hashes of sections and paragraphs, and of phrases
+BRANCH_DIGITS, PHRASE_DIGITS = 16, 8
 # documents that one task puts in order
 RANGE_DOCUMENTS = 4096
 # bounds of ranges that are looked through at once
@@ -25,30 +28,45 @@ CUT_BLOCK = 64
 
 
 def sections(text: Column) -> Column:
-    """The tree below the root: for each section its hash and those of its paragraphs."""
-    paragraphs = F.transform(F.split(text, "\n\n", -1), lambda s: F.transform(F.split(s, "\n", -1), F.md5))
-    return F.transform(paragraphs, lambda p: F.struct(F.md5(F.concat_ws(",", p)).alias("hash"), p.alias("paragraphs")))
+    """The tree below the root: sections with their hash and paragraphs, and those with their hash and the hashes of phrases."""
+    phrases = lambda line: F.transform(F.regexp_extract_all(line, F.lit(PHRASE), F.lit(0)), F.md5)
+    node = lambda below, name, hashes: F.struct(F.md5(F.concat_ws(",", hashes)).alias("hash"), below.alias(name))
+    leaves = F.transform(F.split(text, "\n\n", -1), lambda s: F.transform(F.split(s, "\n", -1), phrases))
+    paragraphs = F.transform(leaves, lambda s: F.transform(s, lambda p: node(p, "phrases", p)))
+    return F.transform(paragraphs, lambda s: node(s, "paragraphs", s["hash"]))
 
 
 def root(tree: Column) -> Column:
     """The hash of a whole text, from its sections."""
-    return F.md5(F.concat_ws(",", F.transform(tree, lambda s: s["hash"])))
+    return F.md5(F.concat_ws(",", tree["hash"]))
 
 
-def phrase_marks(text: Column) -> Column:
-    """A 32-bit hash of each distinct phrase."""
-    return F.array_distinct(F.transform(F.split(text, PHRASE_END, -1), lambda x: F.hash(x)))
+def fingerprint(tree: Column) -> Column:
+    """Root hash and tree as one string: ``root;section/paragraph.phrase.phrase/paragraph;section``..."""
+    paragraph = lambda p: F.concat_ws(".", F.substring(p["hash"], 1, BRANCH_DIGITS),
+                                      F.transform(p["phrases"], lambda x: F.substring(x, 1, PHRASE_DIGITS)))
+    section = lambda s: F.concat_ws("/", F.substring(s["hash"], 1, BRANCH_DIGITS), F.transform(s["paragraphs"], paragraph))
+    return F.concat_ws(";", root(tree), F.transform(tree, section))
 
 
-def fingerprint(root_hash: Column, marks: Column) -> Column:
-    """Root hash and phrase marks as one string."""
-    return F.concat(root_hash, F.lit(":"), F.array_join(F.transform(marks, lambda x: F.hex(x.cast("long").bitwiseAND(0xFFFFFFFF))), "."))
+def branches(print_: Column) -> Column:
+    """The tree in a fingerprint, in the form of :func:`sections`."""
+    rest = lambda parts: F.slice(parts, F.lit(2), F.size(parts))
+    paragraph = lambda p: F.struct(F.get(p, F.lit(0)).alias("hash"), rest(p).alias("phrases"))
+    section = lambda s: F.struct(F.get(s, F.lit(0)).alias("hash"),
+                                 F.transform(rest(s), lambda p: paragraph(F.split(p, "[.]"))).alias("paragraphs"))
+    return F.transform(rest(F.split(print_, ";")), lambda s: section(F.split(s, "/")))
 
 
-def likeness(root_a: Column, marks_a: Column, root_b: Column, marks_b: Column) -> Column:
-    """1 for equal roots, else the share of phrases that two fingerprints have in common."""
+def phrase_marks(print_: Column) -> Column:
+    """The distinct phrases at the ends of a fingerprint's branches."""
+    return F.array_distinct(F.regexp_extract_all(print_, F.lit(r"[.]([0-9a-f]+)"), F.lit(1)))
+
+
+def likeness(print_a: Column, marks_a: Column, print_b: Column, marks_b: Column) -> Column:
+    """1 for equal fingerprints, else the share of phrases that their branches have in common."""
     shared = F.size(F.array_intersect(marks_a, marks_b))
-    return F.when(root_a == root_b, 1.0).otherwise(shared / (F.size(marks_a) + F.size(marks_b) - shared))
+    return F.when(print_a == print_b, 1.0).otherwise(shared / F.greatest(F.lit(1), F.size(marks_a) + F.size(marks_b) - shared))
 
 
 def edited_paragraphs(tree_a: Column, tree_b: Column) -> Column:
@@ -59,7 +77,7 @@ def edited_paragraphs(tree_a: Column, tree_b: Column) -> Column:
     def of_section(section: Column, at: Column) -> Column:
         before = F.get(tree_a, at)
         places = F.transform(section["paragraphs"], lambda p, n: F.when(
-            ~p.eqNullSafe(F.get(before["paragraphs"], n)), F.struct(at.alias("section"), n.alias("paragraph"))))
+            ~p["hash"].eqNullSafe(F.get(before["paragraphs"], n)["hash"]), F.struct(at.alias("section"), n.alias("paragraph"))))
         return F.when(section["hash"].eqNullSafe(before["hash"]), F.filter(places, lambda x: F.lit(False))).otherwise(
             F.filter(places, lambda x: x.isNotNull()))
     return F.flatten(F.transform(tree_b, of_section))
@@ -122,11 +140,12 @@ def compare_with_edits(documents: DataFrame) -> DataFrame:
              .withColumn("edited", F.concat(F.substring("text", F.lit(1), (F.col("n_chars") - half).cast("int")),
                                             F.substring("next_text", F.lit(1), half))))
     names = {"text": "own", "edited": "edit", "next_text": "next"}
-    hashed = texts.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
-                          *[root(sections(F.col(c))).alias(f"{n}_root") for c, n in names.items()],
-                          *[phrase_marks(F.col(c)).alias(f"{n}_marks") for c, n in names.items()])
-    own = F.col("own_root"), F.col("own_marks")
-    return hashed.select("doc_id", "n_chars", "edited_sha256", fingerprint(*own).alias("fingerprint"),
-                         fingerprint(F.col("edit_root"), F.col("edit_marks")).alias("edited_fingerprint"),
-                         likeness(*own, F.col("edit_root"), F.col("edit_marks")).alias("near_edited"),
-                         likeness(*own, F.col("next_root"), F.col("next_marks")).alias("near_next"))
+    trees = texts.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
+                         *[sections(F.col(c)).alias(n) for c, n in names.items()])
+    prints = trees.withColumns({n: fingerprint(F.col(n)) for n in names.values()})
+    marked = prints.withColumns({f"{n}_marks": phrase_marks(F.col(n)) for n in names.values()})
+    own = F.col("own"), F.col("own_marks")
+    return marked.select("doc_id", "n_chars", "edited_sha256", F.col("own").alias("fingerprint"),
+                         F.col("edit").alias("edited_fingerprint"),
+                         likeness(*own, F.col("edit"), F.col("edit_marks")).alias("near_edited"),
+                         likeness(*own, F.col("next"), F.col("next_marks")).alias("near_next"))
