@@ -19,7 +19,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
+from pyspark.sql.types import ArrayType, DoubleType
 
 from tidemark.llm.text import whole_text
 from tidemark.llm.word_codes import text_slices
@@ -84,17 +84,20 @@ def features(text: str, lexicon: dict[str, float]) -> list[float]:
 
 
 def with_features(documents: DataFrame, lexicon: dict[str, float], keep: Sequence[str]) -> DataFrame:
-    """The columns to keep, and as ``_features`` the features of each text."""
-    keep = [x for x in documents.columns if x in keep and x != "_features"]
-    schema = StructType([*documents.select(*keep).schema.fields, StructField("_features", ArrayType(DoubleType()))])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, "_text"):
-            found = pa.array([features(x or "", lexicon) for x in batch["_text"].to_pylist()], pa.list_(pa.float64()))
-            yield pa.record_batch([*[batch[x] for x in keep], found], names=[*keep, "_features"])
+    """The columns to keep, and as ``_features`` the features of each text.
 
-    rows = documents.select(*keep, whole_text().alias("_text"))
-    return rows.mapInArrow(run, schema).withColumn("_features", array_to_vector("_features"))
+    Only the texts go through Python; the other columns stay where they are.
+    """
+    def run(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for column in columns:
+            parts = text_slices([pa.record_batch([column], names=["text"])])
+            found = [pa.array([features(x or "", lexicon) for x in part["text"].to_pylist()], pa.list_(pa.float64())) for part in parts]
+            yield pa.concat_arrays(found) if found else pa.array([], pa.list_(pa.float64()))
+
+    # as if it were random, so that a filter on the score does not compute the features a second time
+    of_text = F.arrow_udf(run, ArrayType(DoubleType())).asNondeterministic()
+    keep = [x for x in documents.columns if x in keep and x != "_features"]
+    return documents.select(*keep, array_to_vector(of_text(whole_text())).alias("_features"))
 
 
 def learn_lexicon(labelled: DataFrame) -> dict[str, float]:
