@@ -12,8 +12,8 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import (bpe, exact_dedup, jaccard_join, language_model, line_dedup, merkle, mixing, sharding, token_files,
-                          toxicity)
+from tidemark.llm import (bpe, exact_dedup, jaccard_join, language_model, line_dedup, merkle, mixing, personal_data,
+                          sharding, token_files, toxicity, whitening)
 from tidemark.llm.text import read_documents
 from tidemark.session import scratch_dir
 
@@ -83,3 +83,17 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log probability of every document, learned from nine tenths of them."""
     scored = language_model.score_texts(read_documents(spark, data_dir), fold(10) != 0, fold(10) == 1)
     return scored.select("doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The leading four whitened components of every embedding."""
+    return whitening.whiten(spark.read.parquet(f"{data_dir.rstrip('/')}/embeddings.parquet"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where personal data stands in every document, with the words that disclose it."""
+    base = F.filter("spans", lambda x: x["kind"].isin(*[kind.name for kind in personal_data.KINDS]))
+    listed = lambda spans: F.concat_ws(",", F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])))
+    count = lambda kind: F.size(F.filter("spans", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    found = personal_data.find_personal_data(read_documents(spark, data_dir))
+    return found.select("doc_id", *[count(kind.name) for kind in personal_data.KINDS], F.sha2(listed(base), 256).alias("base_sha256"), listed("spans").alias("spans"))
