@@ -137,12 +137,12 @@ def words_near(text: Column, found: Column) -> Column:
     return F.flatten(F.transform(found, around))
 
 
-def disclosing_words(near: DataFrame, documents: DataFrame) -> DataFrame:
+def disclosing_words(near: DataFrame, documents: DataFrame, every: int) -> DataFrame:
     """Words that give entities away: term, entity and disclosure (up to 1).
 
     ``near`` has one row per different text, word and entity near it: text_id,
     copies (documents with that text), term, entity.  Every count is one of
-    documents, over all of ``documents``.
+    documents, over all ``every`` of them.
     """
     once = near.groupBy("text_id", "term", "entity").agg(F.max("copies").alias("copies"))
     together = (once.groupBy("term", "entity").agg(F.sum("copies").alias("together"), F.count(F.lit(1)).alias("texts"))
@@ -151,11 +151,10 @@ def disclosing_words(near: DataFrame, documents: DataFrame) -> DataFrame:
                .groupBy("entity").agg(F.sum("copies").alias("with_entity")))
     words = F.array_distinct(F.regexp_extract_all(F.lower(whole_text()), F.lit(WORD), F.lit(0)))
     known = documents.select(F.explode(words).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("with_term"))
-    every = documents.agg(F.count(F.lit(1)).alias("every"))
     # log P(entity | word) / P(entity), as a share of log 1 / P(entity)
-    told = F.log(F.col("together") * F.col("every") / F.col("with_term") / F.col("with_entity"))
-    share = F.try_divide(told, F.log(F.col("every") / F.col("with_entity")))
-    return (together.join(holding, "entity").join(known, "term").crossJoin(F.broadcast(every))
+    told = F.log(F.col("together") * float(every) / F.col("with_term") / F.col("with_entity"))
+    share = F.try_divide(told, F.log(float(every) / F.col("with_entity")))
+    return (together.join(holding, "entity").join(known, "term")
             .select("term", "entity", share.alias("disclosure")).filter(F.col("disclosure") >= GENERALISED))
 
 
@@ -182,7 +181,7 @@ def find_personal_data(documents: DataFrame, keep: Sequence[str] = ("doc_id",))
     pairs = (holders.groupBy(F.col("_text_id").alias("text_id")).agg(F.count(F.lit(1)).alias("copies"), F.any_value("_near").alias("_near"))
              .select("text_id", "copies", F.inline("_near")))
     level = F.when(F.col("disclosure") >= REMOVED, "remove").otherwise("general")
-    added = (pairs.join(disclosing_words(pairs, documents), ["term", "entity"])
+    added = (pairs.join(disclosing_words(pairs, documents, marked.count()), ["term", "entity"])
              .groupBy("text_id", "start", "end").agg(F.max(level).alias("kind"))
              .groupBy("text_id").agg(F.sort_array(F.collect_list(F.struct("kind", "start", "end"))).alias("_added")))
     apart = lambda word: ~F.exists("_base", lambda b: (b["start"] < word["end"]) & (b["end"] > word["start"]))
