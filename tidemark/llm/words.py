@@ -20,7 +20,7 @@ _BYTE_VALUES = np.random.Generator(np.random.PCG64(20240229)).integers(1, 2**63,
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 2**64)
 # bytes hashed in one go; longer batches are cut between texts
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 1 << 20
 
 
 _powers_of: dict[int, np.ndarray] = {}
