@@ -6,7 +6,7 @@ from tests.compare import assert_same_rows, duck_rows
 from tidemark.plans import churn, survival
 from tidemark.plans.model_input_sql import MODEL_INPUT_SQL
 
-JOBS = {"survival_summary": survival.survival_summary, "churn_features": churn.churn_features}
+JOBS = {"churn_snapshot_build": churn.churn_snapshot_build, "survival_summary": survival.survival_summary, "churn_features": churn.churn_features}
 
 
 @pytest.mark.parametrize("name", sorted(MODEL_INPUT_SQL))

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import churn_model as cm
-from tidemark.operators import rfm
+from tidemark.operators import rfm, snapshots
 from tidemark.plans.common import AS_OF, load, out_path, output_folder, write_and_read, write_table
 from tidemark.session import scratch_dir
 
@@ -31,6 +33,15 @@ def churn_features(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return spark.read.parquet(path)
 
 
+def churn_snapshot_build(spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: dt.date = AS_OF) -> DataFrame:
+    """Write monthly snapshots of paying users, built from raw events and payments, by snapshot date; returns the table."""
+    users, events, payments = load(spark, data_dir, "app_users", "product_events", "payments")
+    table = snapshots.churn_snapshots(users, events, payments, as_of)
+    path = out_path(output_folder(spark, out_dir, "churn-snapshots"), "churn_snapshots")
+    write_table(table.hint("rebalance", "snapshot_date"), path, partition_by=["snapshot_date"])
+    return spark.read.schema(table.schema).parquet(path).select(*table.columns)
+
+
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return cm.stratified_split(_features(spark, data_dir))
 

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators import activity, cohort, funnel, revenue, rfm
+from tidemark.operators import ordered_funnel as in_order
 from tidemark.plans.common import AS_OF, load, out_path, output_folder, write_and_read, write_table
 
 
@@ -29,6 +31,13 @@ def funnel_by_country(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF
     return funnel.funnel_by_segment(users, events, payments, as_of, by="country", top_n=5)
 
 
+def ordered_funnel(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF,
+                   steps: Sequence[in_order.Step] = in_order.STEPS) -> DataFrame:
+    """Funnel of steps that each user must take in order, with the median time between them."""
+    users, events, payments = load(spark, data_dir, "app_users", "product_events", "payments")
+    return in_order.ordered_funnel(users, events, payments, as_of, steps)
+
+
 def cohort_retention_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                             as_of: dt.date = AS_OF) -> DataFrame:
     """Share of each monthly payment cohort of the last year paying in months 0..6; writes each user's cohort."""

@@ -62,6 +62,30 @@ SELECT country, n::BIGINT n_users, {_pct('o', 'n')} onboarding_pct, {_pct('fe',
 FROM g WHERE country IS NOT NULL
 """
 
+# Each step is the first occurrence after the step before.
+ORDERED_FUNNEL_SQL = f"""
+WITH {_CURRENT_PAYMENTS},
+s1 AS (SELECT user_id, registered_at t0, registered_at t FROM app_users
+       WHERE registered_at >= TIMESTAMP '2025-01-01' - INTERVAL 180 DAY AND registered_at < TIMESTAMP '2025-01-01'),
+e AS (SELECT user_id, event_type, created_at FROM product_events WHERE created_at < TIMESTAMP '2025-01-01'),
+s2 AS (SELECT user_id, t0, t p, min(created_at) t FROM s1 JOIN e USING (user_id)
+       WHERE event_type = 'onboarding_complete' AND created_at > s1.t AND created_at <= t0 + INTERVAL 7 DAY GROUP BY ALL),
+s3 AS (SELECT user_id, t0, t p, min(created_at) t FROM s2 JOIN e USING (user_id)
+       WHERE event_type = 'feature_used' AND created_at > s2.t AND created_at <= t0 + INTERVAL 14 DAY GROUP BY ALL),
+s4 AS (SELECT user_id, t0, t p, min(paid_at) t FROM s3 JOIN ok USING (user_id) WHERE paid_at > s3.t GROUP BY ALL),
+s5 AS (SELECT user_id, t0, t p, min(paid_at) t FROM s4 JOIN ok USING (user_id) WHERE paid_at > s4.t GROUP BY ALL),
+g AS (
+  SELECT 1 o, 'registered' f, count(*) n, NULL::DOUBLE h FROM s1 UNION ALL
+  SELECT 2, 'onboarded', count(*), median(epoch_us(t) - epoch_us(p)) / 3.6e9 FROM s2 UNION ALL
+  SELECT 3, 'key_feature', count(*), median(epoch_us(t) - epoch_us(p)) / 3.6e9 FROM s3 UNION ALL
+  SELECT 4, 'first_payment', count(*), median(epoch_us(t) - epoch_us(p)) / 3.6e9 FROM s4 UNION ALL
+  SELECT 5, 'repeat_payment', count(*), median(epoch_us(t) - epoch_us(p)) / 3.6e9 FROM s5),
+w AS (SELECT *, lag(n) OVER (ORDER BY o) b, first_value(n) OVER (ORDER BY o) top FROM g)
+SELECT o::INT step_order, f funnel_step, n users, CASE WHEN o = 1 THEN 100.0 ELSE {_pct('n', 'b')} END conv_from_prev_pct,
+  {_pct('n', 'top')} conv_from_top_pct, h median_hours_from_prev
+FROM w
+"""
+
 COHORT_RETENTION_MATRIX_SQL = f"""
 WITH {_CURRENT_PAYMENTS},
 um AS (SELECT DISTINCT user_id, date_trunc('month', paid_at)::DATE m FROM ok),
@@ -180,6 +204,7 @@ FROM g LEFT JOIN g p ON p.ms = g.ms - INTERVAL 1 MONTH
 """
 
 PRODUCT_SQL = {
+    "ordered_funnel": ORDERED_FUNNEL_SQL,
     "activation_funnel": ACTIVATION_FUNNEL_SQL,
     "funnel_by_country": FUNNEL_BY_COUNTRY_SQL,
     "cohort_retention_matrix": COHORT_RETENTION_MATRIX_SQL,
