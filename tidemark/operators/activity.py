@@ -102,3 +102,11 @@ def approx_daily_active_users(events: DataFrame, log_entries: int = 14) -> DataF
     sketch = F.theta_sketch_agg("user_id", log_entries)
     return (active_rows(events, None, None).groupBy(F.to_date("created_at").alias("activity_date"))
             .agg(F.theta_sketch_estimate(sketch).cast("double").alias("approx_dau")))
+
+
+def active_users_by_period(sketches: DataFrame) -> DataFrame:
+    """Active users per day, Monday-based week and calendar month, from one sketch (``users``) per activity_date."""
+    periods = F.inline(F.array(*[F.struct(F.lit(name).alias("period"), F.to_date(F.date_trunc(name, "activity_date")).alias("period_start"))
+                                 for name in ("day", "week", "month")]))
+    return (sketches.select("users", periods).groupBy("period", "period_start")
+            .agg(F.theta_sketch_estimate(F.theta_union_agg("users", 14)).cast("double").alias("active_users")))
