@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.text import ascii_lower, whole_text
+from tidemark.llm.text import ascii_lower, free_names, whole_text
 from tidemark.llm.words import mix
 from tidemark.session import checkpoint_root
 
@@ -174,9 +174,10 @@ def mark_repeats(documents: DataFrame, bucket_keys: int = BUCKET_KEYS) -> DataFr
 
 def drop_repeats(documents: DataFrame, bucket_keys: int = BUCKET_KEYS) -> DataFrame:
     """The documents that stay, with all their columns: one row for each distinct text."""
+    own, key, repeated, digest = free_names(documents, "_kept_id", "_kept_digest", "_repeated", "_digest")
     kept = mark_repeats(documents, bucket_keys).filter("kept").select(
-        F.col("doc_id").alias("_kept_id"), F.unhex("text_sha256").alias("_kept_digest"), "repeated").distinct().checkpoint()
-    of_row = F.col("doc_id").eqNullSafe(F.col("_kept_id")) & (text_digest() == F.col("_kept_digest"))
-    once = documents.join(kept.filter(~F.col("repeated")), of_row, "left_semi")
-    repeats = documents.join(kept.filter("repeated"), of_row, "left_semi").withColumn("_digest", text_digest())
-    return once.unionByName(repeats.dropDuplicates(["doc_id", "_digest"]).drop("_digest"))
+        F.col("doc_id").alias(own), F.unhex("text_sha256").alias(key), F.col("repeated").alias(repeated)).distinct().checkpoint()
+    of_row = F.col("doc_id").eqNullSafe(F.col(own)) & (text_digest() == F.col(key))
+    once = documents.join(kept.filter(~F.col(repeated)), of_row, "left_semi")
+    repeats = documents.join(kept.filter(repeated), of_row, "left_semi").withColumn(digest, text_digest())
+    return once.unionByName(repeats.dropDuplicates(["doc_id", digest]).drop(digest))

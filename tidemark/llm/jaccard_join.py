@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import connected_components
-from tidemark.llm.text import whole_text
+from tidemark.llm.text import free_names, whole_text
 from tidemark.llm.word_codes import text_slices
 from tidemark.llm.words import mix, word_hashes
 from tidemark.session import checkpoint_root
@@ -334,5 +334,6 @@ def drop_similar(documents: DataFrame) -> DataFrame:
 
     Rows that repeat both doc_id and text stay or go together.
     """
-    first = similar_groups(documents).filter("first").select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).distinct()
-    return documents.join(first, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64(whole_text()) == F.col("_key")), "left_semi")
+    own, key = free_names(documents, "_id", "_key")
+    first = similar_groups(documents).filter("first").select(F.col("doc_id").alias(own), F.col("text_key").alias(key)).distinct()
+    return documents.join(first, F.col("doc_id").eqNullSafe(F.col(own)) & (F.xxhash64(whole_text()) == F.col(key)), "left_semi")

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.text import WORD, whole_text
+from tidemark.llm.text import WORD, free_names, whole_text
 from tidemark.operators.ordering import running_totals
 from tidemark.session import checkpoint_root
 
@@ -88,10 +88,11 @@ def take_mix(documents: DataFrame, **options) -> DataFrame:
     Documents stay whole: the one in which a budget ends is taken in full.
     Rows that repeat id, source and text are all taken as often as the one taken most.
     """
-    times = (_mixed(documents, **options).filter("taken > 0").groupBy("doc_id", "source", "text_key")
-             .agg(F.max(F.ceil(F.col("taken") / F.col("size"))).cast("int").alias("_times"))
-             .withColumnsRenamed({"doc_id": "_id", "source": "_source", "text_key": "_key"}))
-    of_row = (F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("source").eqNullSafe(F.col("_source"))
-              & (F.xxhash64(whole_text()) == F.col("_key")))
-    taken = documents.join(times, of_row).withColumn("_pass", F.explode(F.sequence(F.lit(1), F.col("_times"))))
-    return taken.drop("_id", "_source", "_key", "_times", "_pass")
+    own, source, key, times, turn = free_names(documents, "_id", "_source", "_key", "_times", "_pass")
+    taken = (_mixed(documents, **options).filter("taken > 0").groupBy("doc_id", "source", "text_key")
+             .agg(F.max(F.ceil(F.col("taken") / F.col("size"))).cast("int").alias(times))
+             .withColumnsRenamed({"doc_id": own, "source": source, "text_key": key}))
+    of_row = (F.col("doc_id").eqNullSafe(F.col(own)) & F.col("source").eqNullSafe(F.col(source))
+              & (F.xxhash64(whole_text()) == F.col(key)))
+    repeated = documents.join(taken, of_row).withColumn(turn, F.explode(F.sequence(F.lit(1), F.col(times))))
+    return repeated.select(*documents.columns)

@@ -28,3 +28,10 @@ def ascii_lower(text: Column) -> Column:
 def whole_text(column: str = "text") -> Column:
     """The text, with null as an empty text."""
     return F.coalesce(F.col(column), F.lit(""))
+
+
+def free_names(documents: DataFrame, *names: str) -> list[str]:
+    """The names, each with as many underscores in front as make it differ from all columns of the documents."""
+    taken = {x.lower() for x in documents.columns}
+    longest = max((len(x) - len(x.lstrip("_")) for x in taken), default=0)
+    return [x if x.lower() not in taken else "_" * (longest + 1) + x.lstrip("_") for x in names]
