@@ -29,6 +29,8 @@ from tidemark.session import checkpoint_root, scratch_dir
 
 # documents whose words make up one range of hashes
 RANGE_DOCUMENTS = 4096
+# text whose counts travel together; every block meets every range, so blocks should be large
+BLOCK_BYTES = 8 << 20
 SMOOTHING = 0.1
 # classes of how often a context was seen: 0, 1, 2-3, 4-7, ...
 BUCKETS = 24
@@ -78,7 +80,7 @@ def pack_blocks(documents: DataFrame, training: Column) -> DataFrame:
     """Blocks of documents, compressed: one row each."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, batch in enumerate(text_slices(batches)):
+        for number, batch in enumerate(text_slices(batches, slice_bytes=BLOCK_BYTES)):
             sink = pa.BufferOutputStream()
             own = pa.record_batch({name: pa.concat_arrays([batch[name]]) for name in batch.schema.names})
             with pa.ipc.new_stream(sink, own.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:

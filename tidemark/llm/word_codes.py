@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 # words whose ids a worker keeps; when there are more, it starts afresh
 KEPT_WORDS = 1 << 20
 # text handled in one go, which bounds a worker's memory; a longer text is taken alone
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 2 << 20
 
 
 class WordCodes:
@@ -65,3 +65,5 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text",
             upto = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + slice_bytes, side="right")))
             yield batch.slice(at, upto - at)
             at = upto
+    # workers live on for later tasks, so they give back what this one no longer needs
+    pa.default_memory_pool().release_unused()
