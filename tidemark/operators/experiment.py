@@ -9,14 +9,16 @@ row per experiment.
 from __future__ import annotations
 
 import math
+from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.distributions import chi2_sf, normal_two_sided_p
 from tidemark.functions.numeric import pct_of_counts
+from tidemark.functions.text import strip_ws
 from tidemark.operators import stats
 from tidemark.operators.funnel import KEY_FEATURE, ONBOARDING
 from tidemark.operators.payments import current_payments
@@ -104,6 +106,62 @@ def ab_test_readout(assigned: DataFrame, experiments: DataFrame) -> DataFrame:
         "extra_revenue_month", (F.col("extra_revenue_month") * 12).alias("extra_revenue_year"))
 
 
+def with_holm(tests: DataFrame, by: str) -> DataFrame:
+    """Add p_holm: Holm's stepwise correction of ``p_value`` over the tests of each ``by`` that have one."""
+    own = Window.partitionBy(by)
+    rising = own.orderBy(F.col("p_value").asc_nulls_last())
+    left = F.count("p_value").over(own) - F.row_number().over(rising) + 1
+    upto = rising.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    largest = F.max(F.col("_left") * F.col("p_value")).over(upto)
+    return tests.withColumn("_left", left).withColumn("p_holm", F.when(F.col("p_value").isNotNull(), F.least(F.lit(1.0), largest))).drop("_left")
+
+
+def ab_segment_readout(assigned: DataFrame, users: DataFrame) -> DataFrame:
+    """Two-proportion z-test of activation per experiment and country, corrected for testing many countries.
+
+    Countries differ neither by case nor by outer white space; users without
+    one, or missing from ``users``, are 'unknown'.  Countries with users in one
+    arm only are left out.
+    """
+    country = F.lower(strip_ws("country"))
+    known = users.select("user_id", F.when(country != "", country).alias("country"))
+    placed = assigned.join(known, "user_id", "left").withColumn("country", F.coalesce("country", F.lit("unknown")))
+    control = F.col("arm") == "control"
+    k = placed.groupBy("experiment_id", "country").agg(
+        F.count_if(control).alias("control_users"), F.count_if(~control).alias("treatment_users"),
+        F.sum(F.when(control, F.col("activated_7d"))).alias("_xc"), F.sum(F.when(~control, F.col("activated_7d"))).alias("_xt"))
+    k = k.filter((F.col("control_users") > 0) & (F.col("treatment_users") > 0))
+    k = k.withColumns({"control_rate": F.col("_xc") / F.col("control_users"), "treatment_rate": F.col("_xt") / F.col("treatment_users")})
+    pool = (F.col("_xc") + F.col("_xt")) / (F.col("control_users") + F.col("treatment_users"))
+    error = F.sqrt(pool * (1 - pool) * (1 / F.col("control_users") + 1 / F.col("treatment_users")))
+    k = k.withColumn("abs_uplift", F.col("treatment_rate") - F.col("control_rate"))
+    k = k.withColumn("z_stat", F.try_divide(F.col("abs_uplift"), error)).withColumn("p_value", normal_two_sided_p("z_stat"))
+    # from here on there is one row per experiment and country
+    return with_holm(k, "experiment_id").select("experiment_id", "country", "control_users", "treatment_users", "control_rate", "treatment_rate", "abs_uplift", "z_stat",
+                    "p_value", "p_holm", F.coalesce(F.col("p_holm") < 0.05, F.lit(False)).alias("significant"))
+
+
+def ab_rollout_decision(assigned: DataFrame, experiments: DataFrame, outcome: str = "activated_7d", alpha: float = 0.05,
+                        power: float = 0.8) -> DataFrame:
+    """Whether to 'scale' each treatment, 'stop', 'extend' the test or 'investigate' its sample ratio.
+
+    ``outcome`` is a 0/1 column of the assignments.  A treatment that raises a
+    guardrail metric is not scaled.
+    """
+    readout = ab_test_readout(assigned.withColumn("activated_7d", F.col(outcome)), experiments)
+    z = NormalDist().inv_cdf(1 - alpha / 2) + NormalDist().inv_cdf(power)
+    risen = ab_guardrails(assigned).groupBy("experiment_id").agg(F.coalesce(F.max(F.col("direction") == "up"), F.lit(False)).alias("_risen"))
+    plan = experiments.select("experiment_id", "baseline_rate", "expected_effect")
+    b = F.col("baseline_rate")
+    k = readout.drop("mde", "powered").join(plan, "experiment_id").join(risen, "experiment_id")
+    k = k.withColumn("mde", z * F.sqrt(2 * b * (1 - b) / F.least("control_users", "treatment_users")))
+    k = k.withColumns({"powered": F.col("expected_effect") >= F.col("mde"), "guardrails_ok": ~F.col("_risen")})
+    proven = F.coalesce(F.col("p_value") < alpha, F.lit(False))
+    decision = (F.when(F.col("srm_mismatch"), "investigate").when(proven & (F.col("abs_uplift") > 0) & F.col("guardrails_ok"), "scale")
+                .when(~F.col("powered") & ~proven, "extend").otherwise("stop"))
+    return k.select("experiment_id", "abs_uplift", "p_value", "mde", "powered", "srm_mismatch", "guardrails_ok", decision.alias("decision"))
+
+
 def ab_daily_rate(assigned: DataFrame, experiments: DataFrame) -> DataFrame:
     """Activation rate per arm and day since the experiment start (not cumulative)."""
     # reduce to one row per (experiment, arm, date) before meeting the experiment table

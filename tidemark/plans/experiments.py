@@ -44,3 +44,17 @@ def onboarding_time_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 def ab_funnel_by_arm(spark: SparkSession, data_dir: str) -> DataFrame:
     events, payments = load(spark, data_dir, "product_events", "payments")
     return experiment.ab_funnel_by_arm(_assigned(spark, data_dir), events, payments)
+
+
+def ab_segment_readout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Activation test of each experiment within each country, with Holm's correction."""
+    (users,) = load(spark, data_dir, "app_users")
+    return experiment.ab_segment_readout(_assigned(spark, data_dir), users)
+
+
+def ab_rollout_decision(spark: SparkSession, data_dir: str, out_dir: str | None = None, outcome: str = "activated_7d",
+                        alpha: float = 0.05, power: float = 0.8) -> DataFrame:
+    """What to do with each treatment, also written as a table."""
+    (experiments,) = load(spark, data_dir, "experiments")
+    decisions = experiment.ab_rollout_decision(_assigned(spark, data_dir), experiments, outcome, alpha, power)
+    return write_and_read(decisions, out_path(output_folder(spark, out_dir, "ab-rollout"), "ab_rollout_decision"))

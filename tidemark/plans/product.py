@@ -6,6 +6,7 @@ import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.operators import activity, cohort, funnel, revenue, rfm
 from tidemark.operators import ordered_funnel as in_order
@@ -68,6 +69,14 @@ def rfm_segmentation(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return write_and_read(report, out_path(output_folder(spark, out_dir, "rfm"), "rfm_segmentation"))
 
 
+def rfm_segment_transitions(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Moves between RFM segments from quarter end to quarter end, since the first successful payment."""
+    (payments,) = load(spark, data_dir, "payments")
+    first = rfm.successful_payments(payments).agg(F.min("paid_at")).first()[0]
+    quarters = [dt.date(year, month, 1) for year in range(first.year if first else as_of.year, as_of.year + 1) for month in (1, 4, 7, 10)]
+    return rfm.segment_transitions(payments, [x for x in quarters if first and dt.datetime(x.year, x.month, x.day) > first and x <= as_of])
+
+
 def rfm_crm_export(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                    as_of: dt.date = AS_OF) -> DataFrame:
     """Campaign export of Champions, At Risk and Cant Lose Them users, in order.
