@@ -209,6 +209,24 @@ def score_models(models: ChurnModels, test: DataFrame) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
+def campaign_targets(models: ChurnModels, features: DataFrame, share: float = 0.2) -> DataFrame:
+    """Score every user of the latest snapshot; the ``share`` with the highest forest scores is targeted.
+
+    Equal scores rank by user_id.  An empty table gives no rows.
+    """
+    latest = features.agg(F.max("snapshot_date")).first()[0]
+    current = features.filter(F.col("snapshot_date") == F.lit(latest))
+    forest = models.score(current, "forest").withColumnRenamed("churn_probability", "_forest")
+    both = models.score(forest, "logistic").select(*KEY, F.col("_forest").alias("churn_probability"),
+                                                   F.col("churn_probability").alias("logistic_probability"))
+    ranked = global_row_number(both, [F.col("churn_probability").desc(), F.col("user_id").asc()], "score_rank")
+    # one row
+    size = ranked.agg(F.count(F.lit(1)).alias("_users"))
+    return ranked.join(F.broadcast(size)).select(
+        *KEY, "churn_probability", "logistic_probability", F.col("score_rank").cast("long"),
+        (F.col("score_rank") <= F.floor(F.col("_users") * share)).alias("targeted"))
+
+
 def score_counts(scored: DataFrame, score: str = "churn_probability") -> DataFrame:
     return scored.groupBy("model", F.col(score).alias("s")).agg(
         F.count_if(F.col(LABEL) == 1).alias("pos"), F.count_if(F.col(LABEL) == 0).alias("neg"))

@@ -37,13 +37,14 @@ def clean_assignments(assignments: DataFrame) -> DataFrame:
 
     Rows with an arm other than 'control' or 'treatment' are ignored; a user
     seen in both arms of an experiment is dropped; otherwise the earliest
-    assignment is kept (then the lowest activated_7d).
+    assignment is kept (then the lowest activated_7d, then the lowest
+    onboarding time).
     """
     a = assignments.filter(F.col("arm").isin(*ARMS))
     rest = ["arm", "assigned_at", "activated_7d", "activation_delay", "onboarding_dropout", "onboarding_time_sec"]
     g = a.groupBy("experiment_id", "user_id").agg(
         F.min("arm").alias("_a0"), F.max("arm").alias("_a1"),
-        F.min_by(F.struct(*rest), F.struct("assigned_at", "activated_7d")).alias("_b"))
+        F.min_by(F.struct(*rest), F.struct("assigned_at", "activated_7d", F.isnull("onboarding_time_sec"), "onboarding_time_sec")).alias("_b"))
     return g.filter(F.col("_a0") == F.col("_a1")).select(
         "experiment_id", "user_id", *[F.col(f"_b.{c}").alias(c) for c in rest])
 

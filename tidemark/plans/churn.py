@@ -12,6 +12,9 @@ from tidemark.operators import rfm, snapshots
 from tidemark.plans.common import AS_OF, load, out_path, output_folder, write_and_read, write_table
 from tidemark.session import scratch_dir
 
+# folder of the saved models within the output of a training
+MODELS = "churn_models"
+
 
 def _features(spark: SparkSession, data_dir: str) -> DataFrame:
     (snaps,) = load(spark, data_dir, "churn_snapshots")
@@ -51,22 +54,36 @@ def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return cm.class_balance(feats, cm.stratified_split(feats))
 
 
-def _fit_and_score(spark: SparkSession, data_dir: str):
+def _test_scores(spark: SparkSession, data_dir: str, models_dir: str | None) -> DataFrame:
+    """Scores of the test split under the models saved in ``models_dir``, or under newly fitted ones."""
     _, _, train, test = _split_tables(spark, data_dir)
-    models = cm.fit_churn_models(train)
+    models = cm.ChurnModels.load(out_path(models_dir, MODELS)) if models_dir else cm.fit_churn_models(train)
     # every evaluation runs several passes over the scores; score the 300 trees once
-    scored = cm.score_models(models, test).persist()
-    return models, scored
+    return cm.score_models(models, test).persist()
 
 
 def churn_model_training(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fit both classifiers on the training split, score the test split, and save models and scores."""
-    models, scored = _fit_and_score(spark, data_dir)
+    _, _, train, test = _split_tables(spark, data_dir)
+    models = cm.fit_churn_models(train)
     out_dir = output_folder(spark, out_dir, "churn-models")
-    models.save(out_path(out_dir, "churn_models"))
-    written = write_and_read(scored, out_path(out_dir, "churn_scores"))
-    scored.unpersist()
-    return written
+    models.save(out_path(out_dir, MODELS))
+    return write_and_read(cm.score_models(models, test), out_path(out_dir, "churn_scores"))
+
+
+def churn_campaign_targets(spark: SparkSession, data_dir: str, models_dir: str | None = None, out_dir: str | None = None,
+                           share: float = 0.2) -> DataFrame:
+    """Write the users that a retention campaign should reach, scored by saved models.
+
+    ``models_dir`` is the folder that :func:`churn_model_training` wrote.
+    Without one, the models are trained and saved first, then loaded from there.
+    """
+    out_dir = output_folder(spark, out_dir, "churn-campaign")
+    if models_dir is None:
+        models_dir = out_path(out_dir, "training")
+        churn_model_training(spark, data_dir, models_dir)
+    models = cm.ChurnModels.load(out_path(models_dir, MODELS))
+    return write_and_read(cm.campaign_targets(models, _features(spark, data_dir), share), out_path(out_dir, "churn_campaign_targets"))
 
 
 def cross_validated_auc(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
@@ -99,24 +116,24 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return cm.feature_importance(cm.fit_forest(train, imputer), spark)
 
 
-def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cm.roc_auc(_fit_and_score(spark, data_dir)[1])
+def roc_auc(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:
+    return cm.roc_auc(_test_scores(spark, data_dir, models_dir))
 
 
-def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cm.roc_curve(_fit_and_score(spark, data_dir)[1])
+def roc_curve(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:
+    return cm.roc_curve(_test_scores(spark, data_dir, models_dir))
 
 
-def precision_lift_at_k(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cm.precision_lift_at_k(_fit_and_score(spark, data_dir)[1])
+def precision_lift_at_k(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:
+    return cm.precision_lift_at_k(_test_scores(spark, data_dir, models_dir))
 
 
-def churn_campaign_roi(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cm.campaign_roi(cm.precision_lift_at_k(_fit_and_score(spark, data_dir)[1]))
+def churn_campaign_roi(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:
+    return cm.campaign_roi(cm.precision_lift_at_k(_test_scores(spark, data_dir, models_dir)))
 
 
-def confusion_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cm.confusion_report(_fit_and_score(spark, data_dir)[1])
+def confusion_report(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:
+    return cm.confusion_report(_test_scores(spark, data_dir, models_dir))
 
 
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:

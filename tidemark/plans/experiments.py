@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.operators import experiment
+from tidemark.operators import experiment, metric_bootstrap
 from tidemark.plans.common import load, out_path, output_folder, write_and_read
 
 
@@ -33,6 +35,16 @@ def ab_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiment.ab_bootstrap(_assigned(spark, data_dir))
 
 
+def ab_metric_bootstrap(spark: SparkSession, data_dir: str, metrics: Sequence[str] = ("onboarding_time_sec", "revenue_30d"),
+                        n_boot: int = 10000, seed: int = 42) -> DataFrame:
+    """Bootstrap interval of the treatment effect on each metric, a column of the assignments or 'revenue_30d'."""
+    assigned = _assigned(spark, data_dir)
+    if "revenue_30d" in metrics:
+        (payments,) = load(spark, data_dir, "payments")
+        assigned = metric_bootstrap.revenue_after(assigned, payments)
+    return metric_bootstrap.metric_bootstrap(assigned, metrics, n_boot, seed)
+
+
 def ab_guardrails(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiment.ab_guardrails(_assigned(spark, data_dir))
 
