@@ -10,7 +10,8 @@ client id (anti/semi joins, keyed aggregates); nothing is collected.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -49,18 +50,16 @@ def impute_group_median(df: DataFrame, col: str, by: str) -> DataFrame:
     return filled.withColumn(col, F.coalesce(F.col(col), F.col("_all_med"))).drop("_k", "_all_med")
 
 
-def clean_subscribers(subscribers: DataFrame, error_log: DataFrame) -> DataFrame:
-    s = exclude_keys(subscribers, error_log)
-    s = s.select("client_id", map_category("segment", SEGMENT_MAP, UNKNOWN_SEGMENT).alias("segment"),
-                 parse_mixed_date("contract_start_date").alias("contract_start"),
-                 F.col("monthly_revenue").cast("double"))
-    return impute_group_median(s, "monthly_revenue", "segment")
+def known_clients(subscribers: DataFrame, error_log: DataFrame) -> DataFrame:
+    """Clients with normalised segment and contract start; missing revenue stays NULL."""
+    return exclude_keys(subscribers, error_log).select(
+        "client_id", map_category("segment", SEGMENT_MAP, UNKNOWN_SEGMENT).alias("segment"),
+        parse_mixed_date("contract_start_date").alias("contract_start"), F.col("monthly_revenue").cast("double"))
 
 
 @dataclass
 class TicketStages:
     excluded: DataFrame
-    parsed: DataFrame
     no_repeats: DataFrame
     deduped: DataFrame
     cleaned: DataFrame
@@ -81,29 +80,25 @@ def dedupe_most_complete(df: DataFrame, key: str, fields=TICKET_FIELDS, order_co
         *df.columns)
 
 
-def repair_negative_values(df: DataFrame, col: str, by: str, out: str) -> DataFrame:
-    """Negative values become NULL; ``out`` fills NULLs with the group median (no global fallback)."""
-    d = df.withColumn(col, F.when(F.col(col) >= 0, F.col(col)))
-    med = (exact_quantiles(d.filter(F.col(by).isNotNull()), col, [0.5], by=[by], names=["_med"]).drop("n")
+def fill_group_median(df: DataFrame, col: str, by: str, out: str) -> DataFrame:
+    """Add ``out``: ``col`` with NULLs filled by the median of the same group (no global fallback)."""
+    med = (exact_quantiles(df.filter(F.col(by).isNotNull()), col, [0.5], by=[by], names=["_med"]).drop("n")
            .withColumnRenamed(by, "_grp"))
-    d = d.join(med, d[by] == med["_grp"], "left").drop("_grp")
+    d = df.join(med, df[by] == med["_grp"], "left").drop("_grp")
     return d.withColumn(out, F.coalesce(F.col(col), F.col("_med"))).drop("_med")
 
 
 def ticket_stages(tickets: DataFrame, error_log: DataFrame) -> TicketStages:
+    """Tickets after each step; negative resolution times end as NULL."""
     excluded = exclude_keys(tickets, error_log)
-    parsed = excluded.withColumn("created_at", parse_mixed_date("created_at"))
-    no_repeats = drop_exact_repeats(parsed)
+    no_repeats = drop_exact_repeats(excluded.withColumn("created_at", parse_mixed_date("created_at")))
     deduped = dedupe_most_complete(no_repeats, "ticket_id")
-    normal = deduped.withColumn("status", F.when(F.col("status").isNotNull(), title_case_runs(strip_ws("status"))))
-    cleaned = repair_negative_values(normal, "resolution_time_hours", "status", "resolution_time_filled")
-    cleaned = cleaned.select("row_id", "ticket_id", "client_id", "created_at", "status", "resolution_time_hours",
-                             "resolution_time_filled", "is_first_contact")
-    return TicketStages(excluded, parsed, no_repeats, deduped, cleaned)
-
-
-def clean_support_tickets(tickets: DataFrame, error_log: DataFrame) -> DataFrame:
-    return ticket_stages(tickets, error_log).cleaned
+    hours = F.col("resolution_time_hours")
+    cleaned = deduped.select(
+        "row_id", "ticket_id", "client_id", "created_at",
+        F.when(F.col("status").isNotNull(), title_case_runs(strip_ws("status"))).alias("status"),
+        F.when(hours >= 0, hours).alias("resolution_time_hours"), "is_first_contact")
+    return TicketStages(excluded, no_repeats, deduped, cleaned)
 
 
 def drop_orphans(child: DataFrame, parent: DataFrame, key: str = "client_id") -> DataFrame:
@@ -146,17 +141,52 @@ def churn_stages(churn_log: DataFrame, clean_clients: DataFrame, error_log: Data
     return ChurnStages(excluded, known, first, possible, cleaned)
 
 
-def clean_churn_log(churn_log: DataFrame, clean_clients: DataFrame, error_log: DataFrame) -> DataFrame:
-    return churn_stages(churn_log, clean_clients, error_log).cleaned
+class SupportSheets:
+    """The support-case sheets, each cleaned when first asked for.
+
+    Medians take Spark jobs of their own.  Only ``subscribers`` and ``filled_tickets``
+    need them; reports that use neither revenue nor filled times should
+    take ``clients`` and ``tickets``.
+    """
 
+    def __init__(self, subscribers: DataFrame, tickets: DataFrame, churn_log: DataFrame, error_log: DataFrame):
+        self.raw_subscribers, self.raw_tickets, self.raw_churn, self.error_log = subscribers, tickets, churn_log, error_log
 
-@dataclass
-class CleanedSupport:
-    subscribers: DataFrame
-    tickets: DataFrame
-    churn: DataFrame
-    ledger: DataFrame | None = None
-    stages: dict = field(default_factory=dict)
+    @cached_property
+    def clients(self) -> DataFrame:
+        return known_clients(self.raw_subscribers, self.error_log)
+
+    @cached_property
+    def subscribers(self) -> DataFrame:
+        """Clients with missing revenue filled by the median of their segment."""
+        return impute_group_median(self.clients, "monthly_revenue", "segment")
+
+    @cached_property
+    def ticket_stages(self) -> TicketStages:
+        return ticket_stages(self.raw_tickets, self.error_log)
+
+    @property
+    def tickets(self) -> DataFrame:
+        return self.ticket_stages.cleaned
+
+    @cached_property
+    def filled_tickets(self) -> DataFrame:
+        """Tickets with resolution_time_filled: missing times are the median of their status."""
+        filled = fill_group_median(self.tickets, "resolution_time_hours", "status", "resolution_time_filled")
+        return filled.select("row_id", "ticket_id", "client_id", "created_at", "status", "resolution_time_hours",
+                             "resolution_time_filled", "is_first_contact")
+
+    @cached_property
+    def churn_stages(self) -> ChurnStages:
+        return churn_stages(self.raw_churn, self.clients, self.error_log)
+
+    @property
+    def churn(self) -> DataFrame:
+        return self.churn_stages.cleaned
+
+    def ledger(self) -> DataFrame:
+        """Rows removed by each step."""
+        return cleaning_ledger(self.raw_subscribers, self.raw_tickets, self.raw_churn, self.clients, self.ticket_stages, self.churn_stages)
 
 
 def _count(df: DataFrame, label: str) -> DataFrame:
@@ -164,8 +194,7 @@ def _count(df: DataFrame, label: str) -> DataFrame:
 
 
 def cleaning_ledger(raw_subscribers: DataFrame, raw_tickets: DataFrame, raw_churn: DataFrame,
-                    error_log: DataFrame, subscribers_excluded: DataFrame, tickets: TicketStages,
-                    churn: ChurnStages) -> DataFrame:
+                    subscribers_excluded: DataFrame, tickets: TicketStages, churn: ChurnStages) -> DataFrame:
     """Rows before, removed and after for each cleaning step and table.
 
     Each step is counted from the previous step's output.  The counts are
@@ -202,14 +231,3 @@ def cleaning_ledger(raw_subscribers: DataFrame, raw_tickets: DataFrame, raw_chur
         F.col("m")[F.col("b")].cast("long").alias("rows_before"),
         (F.col("m")[F.col("b")] - F.col("m")[F.col("a")]).cast("long").alias("removed"),
         F.col("m")[F.col("a")].cast("long").alias("rows_after"))
-
-
-def clean_support(subscribers: DataFrame, tickets: DataFrame, churn_log: DataFrame,
-                  error_log: DataFrame, with_ledger: bool = False) -> CleanedSupport:
-    """Run every cleaning step; optionally build the ledger of removed rows."""
-    subs_excluded = exclude_keys(subscribers, error_log)
-    subs = clean_subscribers(subscribers, error_log)
-    ts = ticket_stages(tickets, error_log)
-    cs = churn_stages(churn_log, subs, error_log)
-    ledger = cleaning_ledger(subscribers, tickets, churn_log, error_log, subs_excluded, ts, cs) if with_ledger else None
-    return CleanedSupport(subs, ts.cleaned, cs.cleaned, ledger)

@@ -45,6 +45,41 @@ clean_churn AS (
 )
 """
 
+# Tickets after each cleaning step, up to one row per ticket with title-case status and filled times.
+_TICKETS = f"""
+seen_tickets AS (
+  SELECT row_id, ticket_id, client_id, try_strptime({_strip('created_at')}, {_LAYOUTS}) AS created_at, status,
+         CASE WHEN isnan(resolution_time_hours) THEN NULL ELSE resolution_time_hours END AS hours, is_first_contact
+  FROM support_tickets WHERE client_id NOT IN (SELECT client_id FROM blocked)
+),
+distinct_tickets AS (SELECT min(row_id) AS row_id, * EXCLUDE (row_id) FROM seen_tickets GROUP BY ALL),
+one_each AS (
+  SELECT * FROM distinct_tickets
+  QUALIFY row_number() OVER (
+    PARTITION BY ticket_id
+    ORDER BY (created_at IS NULL)::INT + (status IS NULL)::INT + (hours IS NULL)::INT + (is_first_contact IS NULL)::INT, row_id) = 1
+),
+titled AS (
+  SELECT * EXCLUDE (status, hours), CASE WHEN hours >= 0 THEN hours END AS resolution_time_hours,
+         array_to_string(list_transform(regexp_extract_all({_strip('status')}, '\\p{{L}}+|\\P{{L}}+'),
+                                        lambda x: upper(x[1]) || lower(x[2:])), '') AS status
+  FROM one_each
+),
+clean_tick AS (
+  SELECT *, coalesce(resolution_time_hours,
+                     CASE WHEN status IS NOT NULL THEN median(resolution_time_hours) OVER (PARTITION BY status) END)
+              AS resolution_time_filled,
+         coalesce(is_first_contact = 1 AND status = 'Closed', false) AS resolved_first
+  FROM titled
+),
+per_client AS (
+  SELECT t.client_id, count(*) AS tickets, count(*) FILTER (WHERE resolved_first) AS fcr_tickets,
+         count(*) FILTER (WHERE resolved_first) / count(*) AS client_fcr,
+         (t.client_id IN (SELECT client_id FROM clean_churn))::INT AS churned
+  FROM clean_tick t GROUP BY t.client_id
+)
+"""
+
 # Client table without blocked clients, with normalised segment, parsed start date and imputed revenue.
 CLEAN_SUBSCRIBERS_SQL = f"WITH {_CLEANED} SELECT client_id, segment, contract_start, monthly_revenue FROM clean_sub"
 
@@ -117,7 +152,85 @@ SELECT count(*) AS n, avg(days) AS mean, stddev_samp(days) AS std, min(days) AS
 FROM k
 """
 
+# One row per ticket, without blocked clients, repeats and negative times.
+CLEAN_SUPPORT_TICKETS_SQL = f"""WITH {_CLEANED}, {_TICKETS}
+SELECT row_id, ticket_id, client_id, created_at, status, resolution_time_hours, resolution_time_filled, is_first_contact
+FROM clean_tick
+"""
+
+# Tickets and first-contact resolutions of each client.
+CLIENT_FCR_SQL = f"""WITH {_CLEANED}, {_TICKETS}
+SELECT p.*, s.segment, s.monthly_revenue FROM per_client p LEFT JOIN clean_sub s USING (client_id)
+"""
+
+# Churn of clients whose tickets are mostly resolved at first contact, and of the others.
+CHURN_BY_FCR_BUCKET_SQL = f"""WITH {_CLEANED}, {_TICKETS}
+SELECT CASE WHEN client_fcr >= 0.5 THEN 'high' ELSE 'low' END AS bucket, count(*) AS clients, sum(churned) AS churned,
+       sum(churned) / count(*) AS churn_rate
+FROM per_client GROUP BY 1
+"""
+
+# First-contact resolutions over closed tickets per segment of known clients.
+FCR_BY_SEGMENT_SQL = f"""WITH {_CLEANED}, {_TICKETS},
+g AS (
+  SELECT segment, count(*) FILTER (WHERE status = 'Closed') AS closed_tickets,
+         count(*) FILTER (WHERE resolved_first) AS fcr_tickets
+  FROM clean_tick JOIN clean_sub USING (client_id) GROUP BY segment
+)
+SELECT *, CASE WHEN closed_tickets > 0 THEN fcr_tickets / closed_tickets END AS fcr_rate FROM g
+"""
+
+# Share of each status among the tickets of churned and of retained clients; absent pairs count 0.
+STATUS_MIX_BY_CHURN_SQL = f"""WITH {_CLEANED}, {_TICKETS},
+t AS (SELECT status, (client_id IN (SELECT client_id FROM clean_churn))::INT AS churned FROM clean_tick WHERE status IS NOT NULL),
+cells AS (SELECT * FROM (SELECT DISTINCT churned FROM t) CROSS JOIN (SELECT DISTINCT status FROM t))
+SELECT c.churned, c.status, count(t.status) AS tickets, count(t.status) / sum(count(t.status)) OVER (PARTITION BY c.churned) AS share
+FROM cells c LEFT JOIN t ON t.churned = c.churned AND t.status = c.status GROUP BY c.churned, c.status
+"""
+
+# Days from each ticket to its client's churn, within a year.
+TICKET_TO_CHURN_LAG_SQL = f"""WITH {_CLEANED}, {_TICKETS},
+k AS (
+  SELECT floor(date_diff('second', t.created_at, c.churn_date) / 86400)::BIGINT AS lag
+  FROM clean_tick t JOIN clean_churn c USING (client_id)
+),
+d AS (SELECT lag FROM k WHERE lag BETWEEN 0 AND 365)
+SELECT count(*) AS n, avg(lag) AS mean, stddev_samp(lag) AS std, min(lag) AS min, quantile_cont(lag, 0.25) AS q25,
+       quantile_cont(lag, 0.5) AS q50, quantile_cont(lag, 0.75) AS q75, max(lag) AS max,
+       count(*) FILTER (WHERE lag < 30) AS early,
+       CASE WHEN count(*) > 0 THEN count(*) FILTER (WHERE lag < 30) / count(*) END AS early_share
+FROM d
+"""
+
+# Rows before and after each cleaning step.
+SUPPORT_CLEANING_SQL = f"""WITH {_CLEANED}, {_TICKETS},
+known_churn AS (SELECT * FROM parsed WHERE client_id IN (SELECT client_id FROM clean_sub)),
+possible AS (
+  SELECT f.* FROM first_row f JOIN clean_sub s USING (client_id)
+  WHERE f.churn_date IS NULL OR s.contract_start IS NULL OR f.churn_date >= s.contract_start
+),
+steps(step_order, step, table_name, rows_before, rows_after) AS (
+  SELECT 1, 'exclude_error_log', 'subscribers', (SELECT count(*) FROM subscribers), (SELECT count(*) FROM sub) UNION ALL
+  SELECT 1, 'exclude_error_log', 'support_tickets', (SELECT count(*) FROM support_tickets), (SELECT count(*) FROM seen_tickets) UNION ALL
+  SELECT 1, 'exclude_error_log', 'churn_log', (SELECT count(*) FROM churn_log), (SELECT count(*) FROM parsed) UNION ALL
+  SELECT 2, 'drop_exact_repeats', 'support_tickets', (SELECT count(*) FROM seen_tickets), (SELECT count(*) FROM distinct_tickets) UNION ALL
+  SELECT 3, 'dedupe_ticket_id', 'support_tickets', (SELECT count(*) FROM distinct_tickets), (SELECT count(*) FROM one_each) UNION ALL
+  SELECT 4, 'drop_orphans', 'churn_log', (SELECT count(*) FROM parsed), (SELECT count(*) FROM known_churn) UNION ALL
+  SELECT 5, 'dedupe_client', 'churn_log', (SELECT count(*) FROM known_churn), (SELECT count(*) FROM first_row) UNION ALL
+  SELECT 6, 'drop_impossible_dates', 'churn_log', (SELECT count(*) FROM first_row), (SELECT count(*) FROM possible) UNION ALL
+  SELECT 7, 'observation_window', 'churn_log', (SELECT count(*) FROM possible), (SELECT count(*) FROM clean_churn)
+)
+SELECT step_order, step, table_name, rows_before, rows_before - rows_after AS removed, rows_after FROM steps
+"""
+
 SUPPORT_SQL = {
+    "support_cleaning": SUPPORT_CLEANING_SQL,
+    "clean_support_tickets": CLEAN_SUPPORT_TICKETS_SQL,
+    "client_fcr": CLIENT_FCR_SQL,
+    "churn_by_fcr_bucket": CHURN_BY_FCR_BUCKET_SQL,
+    "fcr_by_segment": FCR_BY_SEGMENT_SQL,
+    "status_mix_by_churn": STATUS_MIX_BY_CHURN_SQL,
+    "ticket_to_churn_lag": TICKET_TO_CHURN_LAG_SQL,
     "clean_subscribers": CLEAN_SUBSCRIBERS_SQL,
     "clean_churn_log": CLEAN_CHURN_LOG_SQL,
     "churn_reasons": CHURN_REASONS_SQL,
