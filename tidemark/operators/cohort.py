@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.numeric import pct_of_counts
@@ -83,3 +83,22 @@ def retention_curve(payments: DataFrame, as_of: dt.date, months: int = 6, max_of
         F.coalesce("total_cohort_users", F.lit(0)).cast("long").alias("total_cohort_users"),
         F.coalesce("retained_users", F.lit(0)).cast("long").alias("retained_users"),
         pct_of_counts(F.coalesce("retained_users", F.lit(0)), F.col("total_cohort_users")).alias("avg_retention_pct"))
+
+
+def cohort_revenue(payments: DataFrame, as_of: dt.date, max_offset: int = 12) -> DataFrame:
+    """cohort_month, m0_users and m0..m<max_offset>: revenue so far per user of the cohort.
+
+    An offset whose month has not begun by ``as_of`` is NULL.
+    """
+    monthly = (successful_payments(payments, before=as_of).groupBy("user_id", F.trunc("paid_at", "month").alias("activity_month"))
+               .agg(F.coalesce(F.sum("amount"), F.lit(0)).alias("_amount")))
+    # every user has one row in the first month, so these rows count the cohort
+    placed = monthly.withColumn("cohort_month", F.min("activity_month").over(Window.partitionBy("user_id")))
+    offset = F.months_between("activity_month", "cohort_month").cast("int")
+    sums = placed.groupBy("cohort_month").agg(
+        F.count_if(offset == 0).alias("m0_users"),
+        *[F.sum(F.when(offset <= k, F.col("_amount"))).alias(f"_m{k}") for k in range(max_offset + 1)])
+    begun = [F.add_months("cohort_month", k) < F.lit(as_of) for k in range(max_offset + 1)]
+    return sums.select("cohort_month", F.col("m0_users").cast("long"), *[
+        F.when(ok, F.round(F.col(f"_m{k}") / F.col("m0_users").cast("decimal(18,0)"), 2)).cast("decimal(18,2)").alias(f"m{k}")
+        for k, ok in enumerate(begun)])

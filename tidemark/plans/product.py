@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators import activity, cohort, funnel, revenue, rfm
+from tidemark.operators import activity, cohort, funnel, recurring, revenue, rfm
 from tidemark.operators import ordered_funnel as in_order
 from tidemark.plans.common import AS_OF, load, out_path, output_folder, write_and_read, write_table
 
@@ -123,3 +123,21 @@ def approx_daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_revenue(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
     (payments,) = load(spark, data_dir, "payments")
     return revenue.monthly_revenue(payments, as_of, 12)
+
+
+def revenue_movements(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """What changed recurring revenue in each month: new, returning, upgraded, downgraded and departed payers."""
+    (payments,) = load(spark, data_dir, "payments")
+    return recurring.revenue_movements(payments, as_of)
+
+
+def failed_payment_recovery(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """How much failed payment revenue is recovered each month, how fast, and how many payers are lost."""
+    (payments,) = load(spark, data_dir, "payments")
+    return recurring.failed_payment_recovery(payments, as_of)
+
+
+def cohort_revenue_ltv(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Revenue per user of each payment cohort, summed up over its first 12 months."""
+    (payments,) = load(spark, data_dir, "payments")
+    return cohort.cohort_revenue(payments, as_of)

@@ -203,7 +203,84 @@ SELECT g.ms month_start, g.payers::BIGINT payers, round(g.rev, 0)::DECIMAL(18,0)
 FROM g LEFT JOIN g p ON p.ms = g.ms - INTERVAL 1 MONTH
 """
 
+# Revenue at both ends of each month and what moved it; a payment counts for 45 days.
+REVENUE_MOVEMENTS_SQL = f"""
+WITH {_CURRENT_PAYMENTS},
+months AS (
+  SELECT unnest(generate_series(date_trunc('month', (SELECT min(paid_at) FROM ok)), TIMESTAMP '2024-12-31', INTERVAL 1 MONTH)) AS b
+),
+days AS (SELECT b AS d FROM months UNION SELECT b + INTERVAL 1 MONTH FROM months),
+paying AS (
+  SELECT d, user_id, coalesce(amount, 0) AS rate FROM days JOIN ok ON paid_at >= d - INTERVAL 45 DAY AND paid_at < d
+  QUALIFY row_number() OVER (PARTITION BY d, user_id ORDER BY paid_at DESC, payment_id DESC) = 1
+),
+pairs AS (
+  SELECT m.b, u.user_id, o.rate AS before, c.rate AS after, u.since < m.b AS known
+  FROM months m CROSS JOIN (SELECT user_id, min(paid_at) AS since FROM ok GROUP BY user_id) u
+  LEFT JOIN paying o ON o.d = m.b AND o.user_id = u.user_id
+  LEFT JOIN paying c ON c.d = m.b + INTERVAL 1 MONTH AND c.user_id = u.user_id
+)
+SELECT b::DATE AS month_start, coalesce(sum(before), 0)::DECIMAL(18,2) AS opening_revenue,
+  coalesce(sum(after) FILTER (WHERE before IS NULL AND NOT known), 0)::DECIMAL(18,2) AS new_revenue,
+  coalesce(sum(after) FILTER (WHERE before IS NULL AND known), 0)::DECIMAL(18,2) AS returning_revenue,
+  coalesce(sum(after - before) FILTER (WHERE after > before), 0)::DECIMAL(18,2) AS expansion,
+  coalesce(sum(before - after) FILTER (WHERE after < before), 0)::DECIMAL(18,2) AS contraction,
+  coalesce(sum(before) FILTER (WHERE after IS NULL), 0)::DECIMAL(18,2) AS churned_revenue,
+  coalesce(sum(after), 0)::DECIMAL(18,2) AS closing_revenue, count(before) AS opening_payers,
+  count(after) FILTER (WHERE before IS NULL AND NOT known) AS new_payers,
+  count(after) FILTER (WHERE before IS NULL AND known) AS returning_payers,
+  count(before) FILTER (WHERE after IS NULL) AS churned_payers, count(after) AS closing_payers
+FROM pairs GROUP BY b
+"""
+
+# Failed payments by month: recovered ones, hours until then, and payers lost after a failure.
+FAILED_PAYMENT_RECOVERY_SQL = f"""
+WITH {_CURRENT_PAYMENTS},
+failures AS (SELECT payment_id, min(updated_at) AS failed_at FROM payments WHERE status = 'failed' GROUP BY payment_id),
+f AS (
+  SELECT c.*, date_trunc('month', c.paid_at)::DATE AS month_start, coalesce(c.status = 'success', false) AS recovered,
+    date_diff('microsecond', failed_at, (SELECT min(p.updated_at) FROM payments p WHERE p.payment_id = c.payment_id
+      AND p.status = 'success' AND p.updated_at > failed_at)) / 3.6e9 AS hours
+  FROM cur c JOIN failures USING (payment_id) WHERE c.paid_at < TIMESTAMP '2025-01-01'
+),
+lost AS (
+  SELECT month_start, count(DISTINCT user_id) AS n FROM f
+  WHERE NOT recovered AND EXISTS (SELECT 1 FROM ok WHERE ok.user_id = f.user_id AND ok.paid_at < f.paid_at)
+    AND NOT EXISTS (SELECT 1 FROM ok WHERE ok.user_id = f.user_id AND ok.paid_at BETWEEN f.paid_at AND f.paid_at + INTERVAL 45 DAY)
+  GROUP BY month_start
+)
+SELECT month_start, count(*) AS failed_payments, count(*) FILTER (WHERE recovered) AS recovered_payments,
+  coalesce(sum(amount), 0)::DECIMAL(18,2) AS failed_amount,
+  coalesce(sum(amount) FILTER (WHERE recovered), 0)::DECIMAL(18,2) AS recovered_amount,
+  {_pct('count(*) FILTER (WHERE recovered)', 'count(*)')} AS recovery_pct,
+  median(hours) FILTER (WHERE recovered) AS median_hours_to_recover,
+  CASE WHEN month_start + INTERVAL 1 MONTH <= DATE '2025-01-01' - INTERVAL 45 DAY THEN coalesce(any_value(lost.n), 0) END AS lost_payers
+FROM f LEFT JOIN lost USING (month_start) GROUP BY month_start
+"""
+
+_REVENUE_SO_FAR = ",\n  ".join(
+    f"CASE WHEN cohort_month + INTERVAL {k} MONTH < DATE '2025-01-01' THEN "
+    f"(SELECT coalesce(sum(amount), 0) FROM placed p WHERE p.cohort_month = s.cohort_month AND p.k <= {k}) END AS s{k}"
+    for k in range(13))
+# Rounded half away from zero in whole cents.
+_PER_USER = ", ".join(f"(((s{k} * 200)::HUGEINT + m0_users) // (2 * m0_users) / 100)::DECIMAL(18,2) AS m{k}" for k in range(13))
+
+# Revenue per user of each monthly payment cohort, summed up over months 0 to 12.
+COHORT_REVENUE_LTV_SQL = f"""
+WITH {_CURRENT_PAYMENTS},
+firsts AS (SELECT user_id, date_trunc('month', min(paid_at))::DATE AS cohort_month FROM ok GROUP BY user_id),
+placed AS (SELECT cohort_month, date_diff('month', cohort_month, paid_at) AS k, amount FROM ok JOIN firsts USING (user_id)),
+sizes AS (SELECT cohort_month, count(*) AS m0_users FROM firsts GROUP BY cohort_month),
+sums AS (SELECT cohort_month, m0_users,
+  {_REVENUE_SO_FAR}
+  FROM sizes s)
+SELECT cohort_month, m0_users, {_PER_USER} FROM sums
+"""
+
 PRODUCT_SQL = {
+    "revenue_movements": REVENUE_MOVEMENTS_SQL,
+    "failed_payment_recovery": FAILED_PAYMENT_RECOVERY_SQL,
+    "cohort_revenue_ltv": COHORT_REVENUE_LTV_SQL,
     "ordered_funnel": ORDERED_FUNNEL_SQL,
     "activation_funnel": ACTIVATION_FUNNEL_SQL,
     "funnel_by_country": FUNNEL_BY_COUNTRY_SQL,
