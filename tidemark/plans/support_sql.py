@@ -223,7 +223,22 @@ steps(step_order, step, table_name, rows_before, rows_after) AS (
 SELECT step_order, step, table_name, rows_before, rows_before - rows_after AS removed, rows_after FROM steps
 """
 
+# Ten counts of dirt in the raw sheets; NaN counts as missing.
+SUPPORT_QUALITY_AUDIT_SQL = """
+SELECT 'segment_spellings' AS check_name, count(DISTINCT segment) AS count FROM subscribers UNION ALL
+SELECT 'segment_nulls', count(*) FROM subscribers WHERE segment IS NULL UNION ALL
+SELECT 'contract_date_nulls', count(*) FROM subscribers WHERE contract_start_date IS NULL UNION ALL
+SELECT 'revenue_nulls', count(*) FROM subscribers WHERE monthly_revenue IS NULL OR isnan(monthly_revenue) UNION ALL
+SELECT 'ticket_id_repeats', count(*) - count(DISTINCT ticket_id) FROM support_tickets UNION ALL
+SELECT 'negative_resolution', count(*) FROM support_tickets WHERE resolution_time_hours < 0 UNION ALL
+SELECT 'resolution_nulls', count(*) FROM support_tickets WHERE resolution_time_hours IS NULL OR isnan(resolution_time_hours) UNION ALL
+SELECT 'first_contact_nulls', count(*) FROM support_tickets WHERE is_first_contact IS NULL UNION ALL
+SELECT 'orphan_churn_rows', count(*) FROM churn_log WHERE client_id NOT IN (SELECT client_id FROM subscribers) UNION ALL
+SELECT 'blocked_clients', count(DISTINCT client_id) FROM error_log
+"""
+
 SUPPORT_SQL = {
+    "support_quality_audit": SUPPORT_QUALITY_AUDIT_SQL,
     "support_cleaning": SUPPORT_CLEANING_SQL,
     "clean_support_tickets": CLEAN_SUPPORT_TICKETS_SQL,
     "client_fcr": CLIENT_FCR_SQL,
