@@ -1,7 +1,8 @@
 """Churn prediction: features, stratified split, MLlib fits and evaluation.
 
-Model fitting runs on MLlib (one distributed pass per optimiser iteration or
-tree level).  Evaluation never sorts the scored table in one task: ranks and
+The logistic regression is MLlib's, the forest is that of
+:mod:`tidemark.operators.forest`; each takes one distributed pass per optimiser
+iteration or tree level.  Evaluation never sorts the scored table in one task: ranks and
 running counts come from :mod:`tidemark.operators.ordering`.
 """
 
@@ -9,16 +10,17 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.classification import (LogisticRegression, LogisticRegressionModel, RandomForestClassificationModel,
-                                       RandomForestClassifier)
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import Imputer, ImputerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.numeric import safe_div
+from tidemark.operators import forest as forests
 from tidemark.operators.ordering import global_row_number, global_running_sum
 from tidemark.operators.payments import current_payments
+from tidemark.session import checkpoint_root
 
 KEY = ("user_id", "snapshot_date")
 LABEL = "churned_30d"
@@ -107,18 +109,17 @@ class ChurnModels:
 
     def score(self, df: DataFrame, model: str) -> DataFrame:
         imp = self._imputed(df)
+        if model == "forest":
+            return imp.withColumn("churn_probability", self.forest.probability(FEATURES))
         asm = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-        if model == "logistic":
-            out = self.logistic.transform(asm.transform(self._scaled(imp)))
-        else:
-            out = self.forest.transform(asm.transform(imp))
+        out = self.logistic.transform(asm.transform(self._scaled(imp)))
         return out.withColumn("churn_probability", vector_to_array("probability")[1]).drop(
             "features", "rawPrediction", "probability", "prediction")
 
     def save(self, path: str) -> None:
         self.imputer.write().overwrite().save(f"{path}/imputer")
         self.logistic.write().overwrite().save(f"{path}/logistic")
-        self.forest.write().overwrite().save(f"{path}/forest")
+        self.forest.save(f"{path}/forest")
         scaling = SparkSession.active().createDataFrame([(x, self.means[x], self.scales[x]) for x in FEATURES],
                                                         "feature string, mean double, scale double")
         scaling.write.mode("overwrite").parquet(f"{path}/scaling")
@@ -129,15 +130,7 @@ class ChurnModels:
         scaling = SparkSession.active().read.parquet(f"{path}/scaling").collect()  # one row per feature
         return cls(ImputerModel.load(f"{path}/imputer"), {r.feature: r["mean"] for r in scaling},
                    {r.feature: r["scale"] for r in scaling}, LogisticRegressionModel.load(f"{path}/logistic"),
-                   RandomForestClassificationModel.load(f"{path}/forest"))
-
-
-def _class_weights(train: DataFrame) -> DataFrame:
-    counts = train.groupBy(LABEL).agg(F.count(F.lit(1)).alias("_nc"))
-    total = counts.agg(F.sum("_nc").alias("_n"))
-    w = counts.withColumn("_k", F.lit(1)).join(total.withColumn("_k", F.lit(1)), "_k").select(
-        LABEL, (F.col("_n") / (2.0 * F.col("_nc"))).alias("weight"))
-    return train.join(F.broadcast(w), LABEL)
+                   forests.Forest.load(f"{path}/forest"))
 
 
 def _spread(df: DataFrame) -> DataFrame:
@@ -150,21 +143,10 @@ def _spread(df: DataFrame) -> DataFrame:
     return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
 
 
-def fit_forest(train: DataFrame, imputer_model, trees: int = 300, depth: int = 8, min_leaf: int = 20,
-               seed: int = SEED, max_memory_mb: int = 1024):
-    """Class-weighted random forest; ``max_memory_mb`` bounds the split statistics of one pass.
-
-    A larger budget lets one pass over the data split more nodes of the 300
-    trees at once, so fewer passes are needed.
-    """
-    train = _spread(train)
-    imp = imputer_model.transform(train.select(*KEY, F.col(LABEL).cast("double").alias(LABEL),
-                                               *[F.col(c).cast("double").alias(c) for c in FEATURES]))
-    data = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(_class_weights(imp))
-    rf = RandomForestClassifier(featuresCol="features", labelCol=LABEL, weightCol="weight", numTrees=trees,
-                                maxDepth=depth, minInstancesPerNode=min_leaf, featureSubsetStrategy="sqrt",
-                                seed=seed, maxMemoryInMB=max_memory_mb)
-    return rf.fit(data)
+def fit_forest(train: DataFrame, imputer_model, trees: int = 300, depth: int = 8, min_leaf: int = 20, seed: int = SEED) -> forests.Forest:
+    """Class-weighted random forest on features without gaps."""
+    imputed = imputer_model.transform(_spread(train.select(LABEL, *[F.col(c).cast("double").alias(c) for c in FEATURES])))
+    return forests.fit(imputed, FEATURES, LABEL, trees, depth, min_leaf, seed)
 
 
 def fit_imputer(train: DataFrame):
@@ -219,6 +201,8 @@ def campaign_targets(models: ChurnModels, features: DataFrame, share: float = 0.
     forest = models.score(current, "forest").withColumnRenamed("churn_probability", "_forest")
     both = models.score(forest, "logistic").select(*KEY, F.col("_forest").alias("churn_probability"),
                                                    F.col("churn_probability").alias("logistic_probability"))
+    checkpoint_root(both.sparkSession)
+    both = both.checkpoint()  # ranking reads the scores twice
     ranked = global_row_number(both, [F.col("churn_probability").desc(), F.col("user_id").asc()], "score_rank")
     # one row
     size = ranked.agg(F.count(F.lit(1)).alias("_users"))
@@ -355,8 +339,7 @@ def feature_correlations(features: DataFrame, cols=FEATURES + (LABEL,)) -> DataF
 
 def feature_importance(forest, spark, top_n: int = 12) -> DataFrame:
     """The largest impurity importances of a fitted forest (normalised to sum 1)."""
-    imp = forest.featureImportances.toArray().tolist()
-    df = spark.createDataFrame([(f, float(v)) for f, v in zip(FEATURES, imp)], "feature string, importance double")
+    df = spark.createDataFrame([*zip(FEATURES, forest.importances())], "feature string, importance double")
     ranked = df.orderBy(F.col("importance").desc(), F.col("feature").asc()).limit(top_n)
     return ranked.select(F.row_number().over(Window.orderBy(F.col("importance").desc(), F.col("feature").asc()))
                          .cast("int").alias("rank"), "feature", "importance")
