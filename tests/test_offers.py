@@ -8,6 +8,7 @@ import duckdb
 import pytest
 
 from tidemark.plans.ingest import retention_offer_trigger
+from tidemark.streaming import offers
 
 # actions per user and week, counted over the whole feed at once
 WEEKLY_ACTIONS = """
@@ -59,3 +60,18 @@ def test_batches_and_restarts_change_nothing(spark, odd_dir):
         assert rows(retention_offer_trigger(spark, source, out, max_files=1)) == expected(odd_dir)
     assert 0 < len(first) < len(expected(odd_dir)) and set(first) <= set(expected(odd_dir))
     assert dt.datetime(2024, 12, 28) >= max(r[1] for r in expected(odd_dir))
+
+
+def test_later_batches_judge_only_weeks_that_closed_since(spark):
+    # made-up actions: three in the first week of user 1, then silence; an event of it arrives again much later
+    day = 86_400 * 1_000_000
+    rows = [(event, 1, 0, 0, event * day) for event in (1, 2, 3)]
+    later = [(3, 1, 0, 0, 4 * day), (9, 2, 20 * day, 0, 21 * day)]
+    first = offers.add_actions(spark.createDataFrame([], offers.STORED), spark.createDataFrame(rows, offers.STORED), 0)
+    both = offers.add_actions(first, spark.createDataFrame(later, offers.STORED), 0)
+    assert sorted(r.event_id for r in both.collect()) == [1, 2, 3, 9]
+    until = dt.datetime(2024, 12, 28)
+    assert offers.offers(both, 3, until, 0, 13 * day).count() == 0
+    assert [tuple(r)[2:] for r in offers.offers(both, 3, until, 0, 14 * day).collect()] == [(1, 0, 3)]
+    assert offers.offers(both, 3, until, 14 * day, 28 * day).count() == 0
+    assert [r.user_id for r in offers.add_actions(both, spark.createDataFrame(rows, offers.STORED), 28 * day).collect()] == [2]

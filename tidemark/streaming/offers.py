@@ -1,98 +1,89 @@
 """Retention offers for new users whose activity drops, silence included.
 
-Each user has a little state: the actions of each of their first weeks.  A timer
-in event time closes a week once none of its events can still arrive, so a user
-who sends nothing at all is judged as well.  Repeats of an event are dropped
-before they reach a user, by event id, so that an account with very many events
-has no more state than any other.
+A micro-batch adds its actions to those of the users who are still in their
+first weeks, one row per event id.  A week closes once none of its events can
+still arrive, so a user who sends nothing at all is judged as well.  Weeks are
+counted and judged for all users together.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable, Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState
 
 ACTIONS = ("onboarding_complete", "feature_used", "invite_sent")
 WEEKS, WEEK_US = 4, 7 * 86_400 * 1_000_000
 # an event that arrives later than this does not count
 LATENESS_DAYS = 3
 # rows may arrive out of order by the difference to LATENESS_DAYS
-WATERMARK = "73 hours"
+CLOSING_US = 73 * 3_600 * 1_000_000
+STORED = "event_id long, user_id long, registered long, week int, arrived long"
+OFFERS = "user_id long, triggered_at timestamp_ntz, week_number int, actions long, prev_actions long"
 
 
 def first_weeks(events: DataFrame, users: DataFrame) -> DataFrame:
-    """Counted actions of users' first weeks: event_id, user_id, registered (microseconds), week (from 0), arrived."""
+    """Counted actions of users' first weeks: event_id, user_id, registered (microseconds), week (from 0), arrived (microseconds)."""
+    micros = lambda name: F.unix_micros(F.col(name).cast("timestamp"))
     timely = F.col("ingested_at") <= F.col("created_at") + F.expr(f"INTERVAL {LATENESS_DAYS} DAYS")
     actions = (events.filter(F.col("event_type").isin(*ACTIONS) & timely)
-               .select("event_id", "user_id", "created_at", F.col("ingested_at").cast("timestamp").alias("arrived")))
-    micros = lambda name: F.unix_micros(F.col(name).cast("timestamp"))
+               .select("event_id", "user_id", "created_at", micros("ingested_at").alias("arrived")))
     known = users.select("user_id", micros("registered_at").alias("registered"))
     since = micros("created_at") - F.col("registered")
     return (actions.join(known, "user_id").filter((since >= 0) & (since < WEEKS * WEEK_US))
             .select("event_id", "user_id", "registered", F.floor(since / WEEK_US).cast("int").alias("week"), "arrived"))
 
 
-def judge(counts: list[int], judged: int, closed: int, least: int) -> tuple[int, int] | None:
-    """The first week, of those that closed just now, with too few actions after a week with enough."""
-    for week in range(max(1, judged), closed):
-        if counts[week] < least <= counts[week - 1]:
-            return week, counts[week]
-    return None
+def add_actions(stored: DataFrame, new: DataFrame, closed: int) -> DataFrame:
+    """Stored actions of users with weeks that were open at ``closed``, and the new ones of open weeks; repeats of an event count once."""
+    def ends(week: F.Column | int) -> F.Column:
+        return F.col("registered") + (week + F.lit(1)) * F.lit(WEEK_US)
+
+    both = stored.filter(ends(WEEKS - 1) > closed).unionByName(new.filter(ends(F.col("week")) > closed))
+    # copies of an event share its user and time; the last arrival tells how far the stream has come
+    return both.groupBy("event_id").agg(*[F.first(c).alias(c) for c in ("user_id", "registered", "week")], F.max("arrived").alias("arrived"))
 
 
-def offers(actions: DataFrame, least: int, until: dt.datetime) -> DataFrame:
-    """One row for each user whose weekly actions fall below ``least``: user_id, triggered_at, week_number, actions, prev_actions.
+def offers(actions: DataFrame, least: int, until: dt.datetime, before: int, closed: int) -> DataFrame:
+    """One row for each user whose weekly actions fell below ``least`` in a week that ended after ``before`` and up to ``closed``.
 
-    ``actions`` is a stream as :func:`first_weeks` gives it, in order of arrival.
-    Weeks that end after ``until`` are ignored.
+    Only the first such week of a user counts.  Weeks that end after ``until`` are ignored.
     """
-    last_end = int(until.replace(tzinfo=dt.timezone.utc).timestamp() * 1_000_000)
-
-    def run(key: tuple, parts: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        registered, judged, *counts = state.get if state.exists else (None, 0, *[0] * WEEKS)
-        if not state.hasTimedOut:
-            for part in parts:
-                registered = int(part["registered"].iloc[0])
-                for week, found in part["week"].value_counts().items():
-                    counts[week] += int(found)
-        ends = [registered + (week + 1) * WEEK_US for week in range(WEEKS)]
-        weeks = sum(end <= last_end for end in ends)
-        watermark = state.getCurrentWatermarkMs() * 1000
-        closed = sum(end <= watermark for end in ends[:weeks])
-        # from WEEKS + 1 on, the user has had their offer
-        if judged <= WEEKS and (found := judge(counts, judged, closed, least)):
-            week, count = found
-            judged = WEEKS + 1
-            yield pd.DataFrame({"user_id": [key[0]], "triggered": [ends[week]], "week_number": [week], "actions": [count],
-                                "prev_actions": [counts[week - 1]]})
-        if closed >= weeks:
-            if state.exists:
-                state.remove()
-            return
-        state.update((registered, max(judged, closed), *counts))
-        state.setTimeoutTimestamp(-(-ends[closed] // 1000))
-
-    counts = ", ".join(f"week_{week} long" for week in range(WEEKS))
-    found = (actions.withWatermark("arrived", WATERMARK).dropDuplicatesWithinWatermark(["event_id"]).groupBy("user_id")
-             .applyInPandasWithState(run, "user_id long, triggered long, week_number int, actions long, prev_actions long",
-                                     f"registered long, judged long, {counts}", "append", "EventTimeTimeout"))
-    return found.select("user_id", F.timestamp_micros("triggered").cast("timestamp_ntz").alias("triggered_at"), "week_number", "actions",
-                        "prev_actions")
+    last_end = min(closed, int(until.replace(tzinfo=dt.timezone.utc).timestamp() * 1_000_000))
+    weeks = actions.groupBy("user_id", "registered").agg(*[F.count_if(F.col("week") == week).alias(f"week_{week}") for week in range(WEEKS)])
+    falls = []
+    for week in range(1, WEEKS):
+        end, now, earlier = F.col("registered") + F.lit((week + 1) * WEEK_US), F.col(f"week_{week}"), F.col(f"week_{week - 1}")
+        fall = F.struct(end.alias("end"), F.lit(week).alias("week_number"), now.alias("actions"), earlier.alias("prev_actions"))
+        falls.append(F.when((end <= last_end) & (now < least) & (earlier >= least), fall))
+    found = weeks.select("user_id", F.coalesce(*falls).alias("fall")).filter(F.col("fall.end") > before)
+    return found.select("user_id", F.timestamp_micros("fall.end").cast("timestamp_ntz").alias("triggered_at"), "fall.week_number",
+                        "fall.actions", "fall.prev_actions")
+
+
+def _closed(actions: DataFrame) -> int:
+    """Weeks that ended up to this time get no more actions."""
+    last = actions.agg(F.max("arrived")).first()[0]
+    return 0 if last is None else last - CLOSING_US
 
 
 def retention_offers(spark: SparkSession, events: DataFrame, users: DataFrame, out_dir: str, least: int, until: dt.datetime) -> DataFrame:
-    """Read what has arrived of the event stream, and append the offers it triggers to ``offers/``; returns all offers so far.
+    """Read what has arrived of the event stream, and add the offers it triggers to ``offers/``; returns all offers so far.
 
     A later call with the same folder resumes from the progress saved there.
-    Offers and progress are committed together, so none is written twice.
+    Each micro-batch has its own folders, made from those of the one before, so
+    a batch that is repeated after a stop replaces its offers by the same ones.
     """
-    stream = offers(first_weeks(events, users), least, until).writeStream.format("parquet").outputMode("append")
-    query = stream.option("checkpointLocation", f"{out_dir}/_checkpoint").trigger(availableNow=True).start(f"{out_dir}/offers")
-    query.awaitTermination()
-    schema = "user_id long, triggered_at timestamp_ntz, week_number int, actions long, prev_actions long"
-    return spark.read.schema(schema).parquet(f"{out_dir}/offers")
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        stored = spark.read.schema(STORED).parquet(f"{out_dir}/actions/{batch_id - 1}") if batch_id else spark.createDataFrame([], STORED)
+        before = _closed(stored)
+        path = f"{out_dir}/actions/{batch_id}"
+        add_actions(stored, first_weeks(batch, users), before).write.mode("overwrite").parquet(path)
+        actions = spark.read.schema(STORED).parquet(path)
+        found = offers(actions, least, until, before, max(before, _closed(actions)))
+        found.write.mode("overwrite").parquet(f"{out_dir}/offers/batch={batch_id}")
+
+    stream = events.writeStream.foreachBatch(handle).option("checkpointLocation", f"{out_dir}/_checkpoint")
+    stream.trigger(availableNow=True).start().awaitTermination()
+    return spark.read.schema(OFFERS).parquet(f"{out_dir}/offers").drop("batch")
