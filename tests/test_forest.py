@@ -54,3 +54,21 @@ def test_a_single_label_is_certain(rows):
     ones = rows.filter(F.col("label") == 1)
     grown = forest.fit(ones, ["x", "y"], "label", trees=2, depth=3, min_leaf=20, seed=1)
     assert ones.select(grown.probability(["x", "y"]).alias("p")).distinct().collect() == [(1.0,)]
+
+
+def test_counts_of_growing_nodes(rows):
+    """Labels per bin in the right half of a tree, whose left half has stopped, against a plain count."""
+    edges = [np.linspace(0, 1, forest.BINS), np.arange(4.0)]
+    blocks = forest._blocks(rows, ["x", "y"], "label", edges).cache()
+    feature, cut, tried = np.array([[1, 0, 0]]), np.array([[1, 255, 255]], np.uint8), np.array([[[1, 0], [0, 1]]])
+    counts = forest._label_counts(blocks, feature, cut, 1, tried, [np.array([1])], 5)
+    counted = sum(np.frombuffer(r["counts"], np.int32) for r in counts.collect()).reshape(2, forest.BINS, 2)
+    expected = np.zeros((2, forest.BINS, 2), int)
+    for r in blocks.collect():
+        labels = np.frombuffer(r["labels"], np.uint8)
+        draws = np.frombuffer(np.random.Generator(np.random.SFC64([5, r["block"], 0])).bytes(2 * len(labels)), np.uint16)
+        for (x, y), label, copies in zip(np.frombuffer(r["bins"], np.uint8).reshape(-1, 2), labels, forest._COPIES[draws]):
+            if y > 1:
+                expected[0, x, label] += copies
+                expected[1, y, label] += copies
+    assert expected.sum() > 1000 and counted.tolist() == expected.tolist()

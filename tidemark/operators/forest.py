@@ -28,10 +28,13 @@ def _binned(columns: Sequence[pd.Series], edges: Sequence[np.ndarray]) -> np.nda
 
 
 def _descend(bins: np.ndarray, starts: np.ndarray, feature: np.ndarray, cut: np.ndarray, levels: int) -> np.ndarray:
-    """The node that each row reaches in a tree, counted from 0 within its level; ``starts`` are the rows' places in ``bins``."""
+    """The node that each row reaches in a tree, counted from 0 within its level; ``starts`` are the rows' places in ``bins``.
+
+    All places exist; mode="clip" spares their check, which takes longer than the look-up.
+    """
     node = np.zeros(len(starts), np.intp)
     for _ in range(levels):
-        right = bins.take(starts + feature.take(node)) > cut.take(node)
+        right = bins.take(starts + feature.take(node, mode="clip"), mode="clip") > cut.take(node, mode="clip")
         node += node + 1
         node += right
     return node - (2**levels - 1)
@@ -55,7 +58,7 @@ class Forest:
             bins, starts = _binned(values, edges), np.arange(len(values[0])) * len(values)
             total = np.zeros(len(starts))
             for tree in range(len(share)):
-                total += share[tree][_descend(bins, starts, feature[tree], cut[tree], levels)]
+                total += share[tree].take(_descend(bins, starts, feature[tree], cut[tree], levels), mode="clip")
             return pd.Series(total / len(share))
 
         return F.pandas_udf(score, "double")(*columns)
@@ -141,30 +144,30 @@ def _label_counts(blocks: DataFrame, feature: np.ndarray, cut: np.ndarray, level
                   seed: int) -> DataFrame:
     """For each task and tree, the sampled rows by growing node, tried feature, bin and label."""
     width, tries = 2 * BINS, tried.shape[1]
-    places = np.full((len(growing), 2**level), -1, np.intp)
+    # rows in nodes that do not grow are counted behind the others, and left out at the end
+    first = np.stack([np.full(2**level, len(nodes) * width) for nodes in growing])
     for tree, nodes in enumerate(growing):
-        places[tree, nodes] = np.arange(len(nodes))
+        first[tree, nodes] = np.arange(len(nodes)) * width
 
     def count(parts: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        sums = {tree: np.zeros((tries, len(nodes) * width)) for tree, nodes in enumerate(growing) if len(nodes)}
+        sums = {tree: np.zeros((tries, (len(nodes) + 1) * width)) for tree, nodes in enumerate(growing) if len(nodes)}
         for block, packed, labels in (row for part in parts for row in zip(part["block"], part["bins"], part["labels"])):
             bins, ones = np.frombuffer(packed, np.uint8), np.frombuffer(labels, np.uint8)
+            features = len(bins) // max(len(ones), 1)
+            cells = 2 * bins + ones.repeat(features)
             for tree, total in sums.items():
-                random = np.random.Generator(np.random.SFC64([seed, block, tree])).bytes(2 * len(ones))
-                copies = _COPIES.take(np.frombuffer(random, np.uint16))
+                random = np.random.SFC64([seed, block, tree]).random_raw(len(ones) // 4 + 1)
+                copies = _COPIES.take(random.view(np.uint16)[:len(ones)], mode="clip")
                 row = np.flatnonzero(copies > 0)
-                starts = row * (len(bins) // max(len(ones), 1))
+                starts, weight = row * features, copies.take(row, mode="clip").astype(np.float64)
                 node = _descend(bins, starts, feature[tree], cut[tree], level)
-                place = places[tree].take(node)
-                if len(growing[tree]) < 2**level:
-                    kept = np.flatnonzero(place >= 0)
-                    row, starts, node, place = row[kept], starts[kept], node[kept], place[kept]
-                first, weight = place * width + ones.take(row), copies.take(row).astype(np.float64)
+                start = first[tree].take(node, mode="clip")
                 for nth in range(tries):
-                    cell = bins.take(starts + tried[tree, nth].take(node)).astype(np.intp)
-                    total[nth] += np.bincount(first + 2 * cell, weight, total.shape[1])
+                    cell = cells.take(starts + tried[tree, nth].take(node, mode="clip"), mode="clip").astype(np.intp)
+                    cell += start
+                    total[nth] += np.bincount(cell, weight, total.shape[1])
         for tree, total in sums.items():
-            yield pd.DataFrame({"tree": [tree], "counts": [total.astype(np.int32).tobytes()]})
+            yield pd.DataFrame({"tree": [tree], "counts": [total[:, :-width].astype(np.int32).tobytes()]})
 
     return blocks.mapInPandas(count, "tree int, counts binary")
 
