@@ -5,6 +5,7 @@ import datetime as dt
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tidemark.operators import churn_model as cm
 from tidemark.plans import churn
@@ -93,3 +94,13 @@ def test_stratified_split_keeps_class_shares(spark, sf001):
     key = ["user_id", "snapshot_date"]
     merged = split.merge(again, on=key)
     assert (merged["split_x"] == merged["split_y"]).all()
+
+
+def test_scoring_takes_few_tasks(spark):
+    """Every task loads the forest, so a table in many small parts must not have a task for each."""
+    class Even:
+        def score(self, df, model):
+            return df.withColumn("churn_probability", F.lit(0.5))
+
+    scored = cm.score_models(Even(), _scored(spark)[0].drop("model").repartition(50))
+    assert scored.count() == 1200 and scored.rdd.getNumPartitions() <= 2 * spark.sparkContext.defaultParallelism

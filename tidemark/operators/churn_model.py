@@ -182,7 +182,11 @@ def fit_churn_models(train: DataFrame, c: float = 0.5, max_iter: int = 500, tree
 
 
 def score_models(models: ChurnModels, test: DataFrame) -> DataFrame:
-    """One row per test row and model with the churn probability."""
+    """One row per test row and model with the churn probability.
+
+    Each task loads the whole forest first, so there is one per task slot and not one per shuffle partition.
+    """
+    test = _spread(test)
     parts = []
     for name in ("logistic", "forest"):
         s = models.score(test, name)
