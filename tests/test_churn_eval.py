@@ -104,3 +104,19 @@ def test_scoring_takes_few_tasks(spark):
 
     scored = cm.score_models(Even(), _scored(spark)[0].drop("model").repartition(50))
     assert scored.count() == 1200 and scored.rdd.getNumPartitions() <= 2 * spark.sparkContext.defaultParallelism
+
+
+def test_split_finds_the_last_test_row_without_ranking_the_table(spark, monkeypatch):
+    """Against a plain sort of each class; the smallest class has no test row, and one row has no label."""
+    def refuse(*args, **kwargs):
+        raise AssertionError("all rows were ranked")
+    monkeypatch.setattr(cm, "global_row_number", refuse)
+    day = dt.date(2024, 1, 1)
+    rows = [(i, day if i % 7 else None, 1 if i % 5 == 0 else 0) for i in range(997)] + [(2000, day, 2), (2001, day, 2), (2002, day, None)]
+    table = spark.createDataFrame(rows, "user_id long, snapshot_date date, churned_30d int").repartition(5)
+    placed = table.withColumn("h", F.xxhash64(F.lit(7), "user_id", "snapshot_date")).collect()
+    expected = {}
+    for label in (0, 1, 2):
+        members = sorted((r.h, r.user_id) for r in placed if r.churned_30d == label)
+        expected |= {user: "test" if at < int(len(members) * 0.2 + 0.5) else "train" for at, (_, user) in enumerate(members)}
+    assert {r.user_id: r.split for r in cm.stratified_split(table, seed=7).collect()} == expected

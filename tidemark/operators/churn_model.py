@@ -38,11 +38,11 @@ PRECISION_PCTS = tuple(range(5, 55, 5))
 
 def churn_features(snapshots: DataFrame) -> DataFrame:
     """The 18-feature modelling table with its label, one row per (user, snapshot)."""
-    s = snapshots.dropDuplicates(list(KEY))
     pairs = []
     for k, v in PLAN_CODES.items():
         pairs += [F.lit(k), F.lit(v)]
-    return s.select(
+    # copies are dropped last: without the plan's name, all columns are numbers and Spark need not sort the rows for it
+    return snapshots.select(
         "user_id", "snapshot_date", "account_age_days",
         F.try_element_at(F.create_map(*pairs), F.col("plan_type")).cast("int").alias("plan_encoded"),
         "country_tier", "logins_30d", "sessions_30d", "features_used_30d", "support_tickets_30d", "activity_trend",
@@ -51,7 +51,7 @@ def churn_features(snapshots: DataFrame) -> DataFrame:
         (F.col("nps_score") <= 6).cast("int").alias("low_nps"),
         (F.col("logins_30d") / (F.col("sessions_30d") + 1)).cast("double").alias("logins_per_session"),
         (F.col("support_tickets_30d") >= 2).cast("int").alias("high_support_burden"),
-        "last_survey_days", LABEL)
+        "last_survey_days", LABEL).dropDuplicates(list(KEY))
 
 
 def _hash_order(seed: int):
@@ -64,12 +64,31 @@ def stratified_split(features: DataFrame, test_size: float = 0.2, seed: int = SE
     Rows are ordered by a seeded hash of their key within each class, so the
     split depends only on the data and the seed, not on partitioning.
     """
-    base = features.select(*KEY, LABEL).withColumn("_h", _hash_order(seed))
-    ranked = global_row_number(base, [F.col(LABEL), F.col("_h"), *[F.col(k) for k in KEY]], "_r", by=[LABEL])
-    sizes = base.groupBy(LABEL).agg(F.count(F.lit(1)).alias("_n"))
-    j = ranked.join(F.broadcast(sizes), LABEL)
-    n_test = F.floor(F.col("_n") * F.lit(test_size) + F.lit(0.5))
-    return j.select(*KEY, LABEL, F.when(F.col("_r") <= n_test, "test").otherwise("train").alias("split"))
+    return with_split(features, test_size, seed).select(*KEY, LABEL, "split")
+
+
+def with_split(features: DataFrame, test_size: float = 0.2, seed: int = SEED) -> DataFrame:
+    """``features`` with the column ``split`` of :func:`stratified_split`.  Keys are unique; rows without a label are left out.
+
+    Only the place of each class's last test row is looked up, so the table is neither sorted nor joined with itself:
+    rows are counted per range of the hash, and just the range that holds this row is ranked.
+    """
+    place = F.struct(_hash_order(seed).alias("hash"), *KEY)
+    placed = features.filter(F.col(LABEL).isNotNull()).select(LABEL, place.alias("_place")).withColumn(
+        "_range", F.shiftright("_place.hash", 48))
+    in_class = Window.partitionBy(LABEL)
+    # at most 65,536 ranges per class
+    ranges = placed.groupBy(LABEL, "_range").agg(F.count(F.lit(1)).alias("_n")).select(
+        LABEL, "_range", "_n", F.sum("_n").over(in_class.orderBy("_range")).alias("_upto"),
+        F.floor(F.sum("_n").over(in_class) * F.lit(test_size) + F.lit(0.5)).alias("_n_test"))
+    before = F.col("_upto") - F.col("_n")
+    last = ranges.filter((before < F.col("_n_test")) & (F.col("_n_test") <= F.col("_upto"))).select(
+        LABEL, "_range", (F.col("_n_test") - before).alias("_nth"))
+    ranked = placed.join(F.broadcast(last), [LABEL, "_range"]).withColumn("_r", F.row_number().over(in_class.orderBy("_place")))
+    checkpoint_root(features.sparkSession)
+    ends = ranked.filter(F.col("_r") == F.col("_nth")).select(LABEL, F.col("_place").alias("_end")).checkpoint()  # a row per class
+    return features.filter(F.col(LABEL).isNotNull()).join(F.broadcast(ends), LABEL, "left").select(
+        *features.columns, F.when(place <= F.col("_end"), "test").otherwise("train").alias("split"))
 
 
 def fold_assignment(train: DataFrame, k: int = 5, seed: int = SEED + 1) -> DataFrame:

@@ -22,11 +22,10 @@ def _features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _split_tables(spark: SparkSession, data_dir: str):
-    feats = _features(spark, data_dir)
-    split = cm.stratified_split(feats)
-    # train and test both read the split once instead of re-running its rank plan
-    j = feats.join(split.select(*cm.KEY, "split"), list(cm.KEY)).persist()
-    return feats, split, j.filter(F.col("split") == "train").drop("split"), j.filter(F.col("split") == "test").drop("split")
+    """The modelling table, the same with its split, and the rows for training and test; a row without a full key is in neither."""
+    feats = _features(spark, data_dir).persist()
+    split = cm.with_split(feats).dropna(subset=list(cm.KEY))
+    return feats, split, split.filter(F.col("split") == "train").drop("split"), split.filter(F.col("split") == "test").drop("split")
 
 
 def churn_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
